@@ -5,8 +5,8 @@ selects from the step it names. The first row of a project is picked here with
 ROW_NUMBER, independently of the windowed MIN the Spark plan uses.
 """
 
-from apportion.config import DEFAULT_MONTH, JobConfig
-from apportion.plans.cube_reports_sql import EXPENSE_BUDGET_SQL, MONTH_NEEDLE, REVENUE_BUDGET_SQL, SLICE
+from apportion.config import DEFAULT_MONTH, MONTH_ABBREVIATIONS, JobConfig
+from apportion.plans.cube_reports_sql import EXPENSE_BUDGET_SQL, REVENUE_BUDGET_SQL, SLICE
 from apportion.plans.hierarchy_reports_sql import LEAF_COST_CENTERS_SQL
 from apportion.plans.ledger_reports_sql import DAILY_EXPENSES
 
@@ -25,10 +25,13 @@ _MASKED_NATURES = ",\n  ".join(
 _PROPORTIONAL = ", ".join(f"'{r}'" for r in _C.proportional_rules)
 _FULL = ", ".join(f"'{r}'" for r in _C.full_rules)
 
-MONTH_CTES = f"""
+def month_ctes(month: int) -> str:
+    """The chain of steps for one report month."""
+    needle = "/" + MONTH_ABBREVIATIONS[month - 1].lower()
+    return f"""
 WITH
 rev AS ({REVENUE_BUDGET_SQL}),
-r AS (SELECT * FROM rev WHERE contains(lower(snapshot), '{MONTH_NEEDLE}') AND project IS NOT NULL),
+r AS (SELECT * FROM rev WHERE contains(lower(snapshot), '{needle}') AND project IS NOT NULL),
 rev_pivot AS (SELECT project,
   {_NATURE_SUMS},
   CAST(SUM(revenue_budget) AS DECIMAL(18,2)) AS project_revenue
@@ -41,7 +44,7 @@ lines AS (
   SELECT project, action, rule, CAST(COALESCE(SUM(expense_budget), 0) AS DECIMAL(18,2)) AS expense_budget,
          MIN(snapshot) AS snapshot
   FROM classified
-  WHERE contains(lower(snapshot), '{MONTH_NEEDLE}') AND project IS NOT NULL AND action IS NOT NULL
+  WHERE contains(lower(snapshot), '{needle}') AND project IS NOT NULL AND action IS NOT NULL
   GROUP BY project, action, rule),
 budgeted AS (
   SELECT *, CAST(SUM(expense_budget) OVER (PARTITION BY project) AS DECIMAL(18,2)) AS project_budget FROM lines),
@@ -55,9 +58,9 @@ with_revenue AS (
 daily AS ({DAILY_EXPENSES}),
 spend AS (
   SELECT cc,
-    CAST(COALESCE(SUM(CASE WHEN month(entry_date) = {M} THEN amount END), 0) AS DECIMAL(18,2)) AS spent_month,
+    CAST(COALESCE(SUM(CASE WHEN month(entry_date) = {month} THEN amount END), 0) AS DECIMAL(18,2)) AS spent_month,
     CAST(COALESCE(SUM(amount), 0) AS DECIMAL(18,2)) AS spent_ytd
-  FROM daily WHERE cc IS NOT NULL AND month(entry_date) <= {M} GROUP BY cc),
+  FROM daily WHERE cc IS NOT NULL AND month(entry_date) <= {month} GROUP BY cc),
 looked AS (
   SELECT w.*, CAST(COALESCE(s.spent_month, 0) AS DECIMAL(18,2)) AS spent_month,
          CAST(COALESCE(s.spent_ytd, 0) AS DECIMAL(18,2)) AS spent_ytd
@@ -95,6 +98,9 @@ report AS (
   WHERE rule <> '{_C.default_rule}' AND (apportioned_ytd IS NULL OR apportioned_ytd <> 0))
 """
 
+
+MONTH_CTES = month_ctes(M)
+
 _KEY = "project, action, rule, cc, cc_parent, unit"
 
 CLASSIFY_PROJECTS_SQL = MONTH_CTES + "SELECT snapshot, project, action, expense_budget, rule FROM classified"
@@ -186,3 +192,7 @@ UNION ALL SELECT 'expense_budget', NOT EXISTS (SELECT 1 FROM ({EXPENSE_BUDGET_SQ
 UNION ALL SELECT 'leaf_cost_centers', NOT EXISTS (SELECT 1 FROM ({LEAF_COST_CENTERS_SQL}) x)
 UNION ALL SELECT 'ledger_expenses', NOT EXISTS (SELECT 1 FROM ({DAILY_EXPENSES}) x)
 UNION ALL SELECT 'revenue_actual', NOT EXISTS (SELECT 1 FROM ({REVENUE_BUDGET_SQL.replace('revenue_budget', 'revenue_actual')}) x)"""
+
+YEAR_REPORTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT CAST({m} AS INTEGER) AS month, * FROM ({month_ctes(m)} SELECT * FROM report) r{m}" for m in range(1, 13)
+)

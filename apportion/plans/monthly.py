@@ -61,6 +61,28 @@ class MonthlyPlan:
     def daily_expenses(self) -> DataFrame:
         return ledger.daily_expenses(self.inputs.ledger_entries, self.config)
 
+    SOURCE_STEPS = ("revenue_budget", "revenue_actual", "expense_budget", "leaf_cost_centers", "daily_expenses")
+
+    def persist_sources(self) -> dict[str, int]:
+        """Persist the five aggregated source datasets and count them in one Spark job.
+
+        The counts answer the job's emptiness check, and the report then reads the
+        persisted aggregates instead of rescanning the facts. A lost cached block is
+        recomputed from lineage. Returns dataset name -> row count.
+        """
+        from pyspark import StorageLevel
+
+        frames = {name: getattr(self, name).persist(StorageLevel.MEMORY_AND_DISK) for name in self.SOURCE_STEPS}
+        counts = None
+        for name, df in frames.items():
+            c = df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("dataset"), "rows")
+            counts = c if counts is None else counts.unionByName(c)
+        return {r["dataset"]: r["rows"] for r in counts.collect()}
+
+    def unpersist_sources(self) -> None:
+        for name in self.SOURCE_STEPS:
+            getattr(self, name).unpersist()
+
     # ---- base table steps -------------------------------------------------------
     @cached_property
     def monthly_revenue(self) -> DataFrame:
