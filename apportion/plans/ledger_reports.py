@@ -194,3 +194,25 @@ def approx_distinct_cost_centers(
         .groupBy(ledger.month_of(F.col("entry_date")).alias("month"))
         .agg(F.approx_count_distinct("cc", 0.01).cast("double").alias("cost_centers"))
     )
+
+
+def orphan_spend(spark: SparkSession, base_dir: str, config: JobConfig | None = None) -> DataFrame:
+    """The year's expense per cost-centre key that matches no leaf of the hierarchy (any
+    company, active or not), with row and day counts: spend no report can attribute.
+
+    The hierarchy side is deduplicated to one row per code before the anti-join.
+    """
+    config = config or JobConfig()
+    rows = ledger.year_expenses(_ledger(spark, base_dir), config).withColumn(
+        "cc", last_chars(F.col("mgmt_code"), config.cc_key_length)
+    )
+    codes = read_table(spark, base_dir, "cost_centers").select(F.col("code").alias("cc")).distinct()
+    return (
+        rows.join(codes, "cc", "left_anti")
+        .groupBy("cc")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.countDistinct("entry_date").alias("days"),
+            money_sum_or_zero(F.col("amount")).alias("amount"),
+        )
+    )

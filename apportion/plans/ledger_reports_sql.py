@@ -94,3 +94,10 @@ SELECT e.entry_id, e.versions, e.first_batch, e.last_batch, f.amount AS first_am
        CAST(l.amount - f.amount AS DECIMAL(18,2)) AS change
 FROM e JOIN v f ON f.entry_id = e.entry_id AND f.batch_id = e.first_batch
        JOIN v l ON l.entry_id = e.entry_id AND l.batch_id = e.last_batch"""
+
+ORPHAN_SPEND_SQL = f"""
+SELECT right(mgmt_code, 16) AS cc, COUNT(*) AS rows, COUNT(DISTINCT entry_day) AS days,
+       CAST(COALESCE(SUM(amount), 0) AS DECIMAL(18,2)) AS amount
+FROM ({EXPENSE_ROWS}) e
+WHERE right(mgmt_code, 16) IS NULL OR right(mgmt_code, 16) NOT IN (SELECT code FROM cost_centers)
+GROUP BY 1"""
