@@ -11,17 +11,20 @@ from apportion.config import MONTH_ABBREVIATIONS
 _ENTRY_DATE_PATTERN = r"^\s*(\d{4})-(\d{1,2})-(\d{1,2})( \d{2}:\d{2}:\d{2})?\s*$"
 
 
+# White space removed around the date text before parsing.
+_BLANKS = " \t\n\r\f\u000b"
+
+
 def parse_entry_date(text: Column) -> Column:
     """Exported ledger date text -> DATE, or NULL for anything that is not a real date.
 
-    The shape is checked with a regular expression; the calendar check (30 February,
-    month 13) is left to ``try_to_date``. Year 0 is rejected explicitly.
+    One regular-expression match checks the shape (4-digit year, 1-2 digit month and day,
+    optional ' hh:mm:ss', blanks around); the calendar check (30 February, month 13,
+    year 0) is left to the strict date parser behind ``try_to_date``.
     """
-    year = F.regexp_extract(text, _ENTRY_DATE_PATTERN, 1)
-    month = F.regexp_extract(text, _ENTRY_DATE_PATTERN, 2)
-    day = F.regexp_extract(text, _ENTRY_DATE_PATTERN, 3)
-    iso = F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
-    return F.when((year != "") & (year != "0000"), F.try_to_date(iso, "yyyy-MM-dd"))
+    day_part = F.substring_index(F.trim(text, F.lit(_BLANKS)), " ", 1)
+    shaped = text.rlike(_ENTRY_DATE_PATTERN) & ~day_part.startswith("0000")
+    return F.when(shaped, F.try_to_date(day_part, "yyyy-M-d"))
 
 
 def month_abbreviation(month: Column) -> Column:

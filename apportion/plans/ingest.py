@@ -35,27 +35,20 @@ def ingest_batches(spark: SparkSession, raw: DataFrame, out_dir: str, config: Jo
     """Validate and load every batch of ``raw`` not yet recorded under ``out_dir``."""
     config = config or JobConfig()
     manifest = child(out_dir, "_batches_done")
+    checked = with_checks(raw, config)
+    valid = valid_rows(checked, config)
+    delivery_month = (F.col("batch_id") / 100).cast("int").alias("delivery_month")
+    rejected = checked.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS, delivery_month)
     todo = raw
     if table_exists(spark, manifest):
         done = spark.read.schema(BATCHES_DONE).parquet(manifest)
         todo = raw.join(done, "batch_id", "left_anti")
-
-    checked = with_checks(raw, config)
-    touched_months = valid_rows(with_checks(todo, config), config).select("entry_month").distinct()
-    replace_table(
-        valid_rows(checked, config).join(touched_months, "entry_month", "left_semi"),
-        child(out_dir, "ledger"),
-        ["entry_month"],
-    )
-    delivery_month = (F.col("batch_id") / 100).cast("int").alias("delivery_month")
-    touched_deliveries = todo.select(delivery_month).distinct()
-    replace_table(
-        checked.where(F.col("reason").isNotNull())
-        .select(*REJECT_COLUMNS, delivery_month)
-        .join(touched_deliveries, "delivery_month", "left_semi"),
-        child(out_dir, "quarantine"),
-        ["delivery_month"],
-    )
+        touched_months = valid_rows(with_checks(todo, config), config).select("entry_month").distinct()
+        valid = valid.join(touched_months, "entry_month", "left_semi")
+        rejected = rejected.join(todo.select(delivery_month).distinct(), "delivery_month", "left_semi")
+    # Dynamic partition overwrite: an empty frame replaces nothing, so no emptiness pass.
+    replace_table(valid, child(out_dir, "ledger"), ["entry_month"], check_empty=False)
+    replace_table(rejected, child(out_dir, "quarantine"), ["delivery_month"], check_empty=False)
     append_table(todo.select("batch_id").distinct(), manifest)
 
 

@@ -14,10 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
-def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None, fmt: str = "parquet") -> bool:
+def replace_table(
+    df: DataFrame,
+    path: str,
+    partition_by: list[str] | None = None,
+    fmt: str = "parquet",
+    check_empty: bool = True,
+) -> bool:
     """Replace the table at ``path`` with ``df``; with ``partition_by`` only the partitions
-    present in ``df`` are replaced. Returns False, writing nothing, when ``df`` is empty."""
-    if df.isEmpty():
+    present in ``df`` are replaced. Returns False, writing nothing, when ``df`` is empty.
+
+    A partitioned replace of an empty frame touches no partition, so callers that do not
+    need to know may pass ``check_empty=False`` and save the extra pass over ``df``.
+    """
+    if check_empty and df.isEmpty():
         return False
     writer = df.write.mode("overwrite").format(fmt)
     if partition_by:
