@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apportion.config import DEFAULT_MONTH, JobConfig, check_month
-from apportion.functions.numeric import display_number, money
+from apportion.functions.numeric import display_number, money, safe_ratio
 from apportion.operators import strategies
+from apportion.operators.base import with_coverage
 from apportion.operators.rules import rules_report, unruled_projects as find_unruled
 from apportion.plans.monthly import MonthlyPlan, project_summary, report_columns, single_month
 from apportion.sources.tables import load_inputs, read_table
@@ -122,8 +123,6 @@ def coverage_ratio(spark: SparkSession, base_dir: str, month: int = DEFAULT_MONT
     budgets = plan.project_budget_total.select("month", "project", "project_budget").distinct()
     revenue = plan.revenue_pivot.select("month", "project", "project_revenue")
     joined = budgets.join(revenue, ["month", "project"], "left")
-    from apportion.operators.base import with_coverage
-
     return single_month(with_coverage(joined).select("month", "project", "project_revenue", "project_budget", "coverage"))
 
 
@@ -242,8 +241,6 @@ def budget_execution(spark: SparkSession, base_dir: str, month: int = DEFAULT_MO
         money(F.coalesce(F.sum("spent_ytd"), F.lit(0))).alias("spent_ytd"),
         money(F.coalesce(F.sum(F.when(F.col("_unbudgeted"), F.col("spent_ytd"))), F.lit(0))).alias("unbudgeted_spent_ytd"),
     )
-    from apportion.functions.numeric import safe_ratio
-
     out = budgets.join(sums, ["month", "project"], "left").select(
         "month",
         "project",
@@ -317,3 +314,21 @@ def load_profile(spark: SparkSession, base_dir: str, config: JobConfig | None =
         )
         out = counted if out is None else out.unionByName(counted)
     return out
+
+
+def report_month_change(spark: SparkSession, base_dir: str, month: int = DEFAULT_MONTH, config: JobConfig | None = None) -> DataFrame:
+    """Per project and rule of the reports of month m and m - 1: the year-to-date revenue to
+    recognise in each and the change, explaining month-over-month movements.
+
+    Both months come from one two-month plan: the cube and the ledger are read once.
+    NULL amounts stay NULL in a month's sum only when all of its rows are NULL.
+    """
+    check_month(month)
+    months = [m for m in (month - 1, month) if m >= 1]
+    plan = MonthlyPlan(load_inputs(spark, base_dir), months, config)
+    summary = project_summary(plan.monthly_report)
+    both = summary.groupBy("project", "rule").agg(
+        F.sum(F.when(F.col("month") == month, F.col("apportioned_ytd"))).alias("apportioned_ytd"),
+        F.sum(F.when(F.col("month") == month - 1, F.col("apportioned_ytd"))).alias("previous_ytd"),
+    )
+    return both.withColumn("change", F.col("apportioned_ytd") - F.col("previous_ytd"))

@@ -196,3 +196,11 @@ UNION ALL SELECT 'revenue_actual', NOT EXISTS (SELECT 1 FROM ({REVENUE_BUDGET_SQ
 YEAR_REPORTS_SQL = "\nUNION ALL\n".join(
     f"SELECT CAST({m} AS INTEGER) AS month, * FROM ({month_ctes(m)} SELECT * FROM report) r{m}" for m in range(1, 13)
 )
+
+REPORT_MONTH_CHANGE_SQL = f"""
+WITH cur AS (SELECT project, rule, SUM(apportioned_ytd) AS v FROM ({month_ctes(M)} SELECT * FROM report) a GROUP BY 1, 2),
+prev AS (SELECT project, rule, SUM(apportioned_ytd) AS v FROM ({month_ctes(M - 1)} SELECT * FROM report) b GROUP BY 1, 2),
+k AS (SELECT project, rule FROM cur UNION SELECT project, rule FROM prev)
+SELECT k.project, k.rule, cur.v AS apportioned_ytd, prev.v AS previous_ytd, cur.v - prev.v AS change
+FROM k LEFT JOIN cur ON cur.project = k.project AND cur.rule = k.rule
+       LEFT JOIN prev ON prev.project = k.project AND prev.rule = k.rule"""
