@@ -127,3 +127,40 @@ def slice_with_period(cube: DataFrame, config: JobConfig) -> DataFrame:
 def nonempty_tuples(facts: DataFrame, dimensions: list[str], measure: str) -> DataFrame:
     """Distinct dimension tuples holding at least one non-null value of ``measure``."""
     return facts.where(F.col(measure).isNotNull()).select(*dimensions).distinct()
+
+
+def fine_cells(facts: DataFrame) -> DataFrame:
+    """Sliced facts summed once at the finest grain every monthly read needs
+    (snapshot, project, action, nature), with counts of non-null values.
+
+    The revenue and expense reads roll up from these cells, so one scan and one
+    partial aggregation of the facts serve both; identical subtrees share one shuffle
+    through exchange reuse.
+    """
+    return facts.groupBy("snapshot", "project", "action", "nature_code", "nature").agg(
+        F.sum("revenue_budget").alias("revenue_budget"),
+        F.sum("revenue_actual").alias("revenue_actual"),
+        F.sum("expense_budget").alias("expense_budget"),
+        F.count("expense_budget").alias("expense_lines"),
+    )
+
+
+def revenue_budget_from_cells(cells: DataFrame) -> DataFrame:
+    out = cells.groupBy("snapshot", "project", "nature_code", "nature").agg(
+        money_sum(F.col("revenue_budget")).alias("revenue_budget")
+    )
+    return out.where(F.col("revenue_budget") > 0)
+
+
+def revenue_actual_from_cells(cells: DataFrame) -> DataFrame:
+    out = cells.groupBy("snapshot", "project", "nature_code", "nature").agg(
+        money_sum(F.col("revenue_actual")).alias("revenue_actual")
+    )
+    return out.where(F.col("revenue_actual") > 0)
+
+
+def expense_budget_from_cells(cells: DataFrame) -> DataFrame:
+    out = cells.groupBy("snapshot", "project", "action").agg(
+        money_sum(F.col("expense_budget")).alias("expense_budget"), F.sum("expense_lines").alias("_lines")
+    )
+    return out.where(F.col("_lines") > 0).drop("_lines")

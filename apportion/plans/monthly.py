@@ -38,16 +38,30 @@ class MonthlyPlan:
     def cube_slice(self) -> DataFrame:
         return cube.slice_cube(self.inputs.cube_fact, self.config)
 
+    @cached_property
+    def cube_cells(self) -> DataFrame:
+        return cube.fine_cells(self.cube_slice)
+
+    # Cube reads come straight from the slice, so each one prunes its columns and pushes
+    # its own predicates; once the fine cells are persisted they roll up from those.
+    _cells_persisted = False
+
     @cached_property
     def revenue_budget(self) -> DataFrame:
+        if self._cells_persisted:
+            return cube.revenue_budget_from_cells(self.cube_cells)
         return cube.revenue_budget(self.cube_slice)
 
     @cached_property
     def revenue_actual(self) -> DataFrame:
+        if self._cells_persisted:
+            return cube.revenue_actual_from_cells(self.cube_cells)
         return cube.revenue_actual(self.cube_slice)
 
     @cached_property
     def expense_budget(self) -> DataFrame:
+        if self._cells_persisted:
+            return cube.expense_budget_from_cells(self.cube_cells)
         return cube.expense_budget(self.cube_slice)
 
     @cached_property
@@ -67,10 +81,15 @@ class MonthlyPlan:
     def persist_sources(self) -> dict[str, int]:
         """Persist the five aggregated source datasets and count them in one Spark job.
 
-        The counts answer the job's emptiness check, and the report then reads the
-        persisted aggregates instead of rescanning the facts. A lost cached block is
-        recomputed from lineage. Returns dataset name -> row count.
+        The cube is read once: its slice is summed to fine cells (persisted), and the three
+        cube reads roll up from those. The counts answer the job's emptiness check, and the
+        report then reads the persisted aggregates instead of rescanning the facts. A lost
+        cached block is recomputed from lineage. Returns dataset name -> row count.
+
+        Call it before any step frame is used, so the cube reads are built on the cells.
         """
+        self.cube_cells.persist(StorageLevel.MEMORY_AND_DISK)
+        self._cells_persisted = True
         frames = {name: getattr(self, name).persist(StorageLevel.MEMORY_AND_DISK) for name in self.SOURCE_STEPS}
         counts = None
         for name, df in frames.items():
@@ -81,6 +100,7 @@ class MonthlyPlan:
     def unpersist_sources(self) -> None:
         for name in self.SOURCE_STEPS:
             getattr(self, name).unpersist()
+        self.cube_cells.unpersist()
 
     # ---- base table steps -------------------------------------------------------
     @cached_property
