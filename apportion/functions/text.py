@@ -11,7 +11,6 @@ import unicodedata
 
 import pandas as pd
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
@@ -38,6 +37,3 @@ def normalize_text(text: Column) -> Column:
     """Column form of :func:`fold_text`."""
     return _fold_batch(text)
 
-
-def ascii_only(text: Column) -> Column:
-    return F.coalesce(text.rlike(r"^[\x00-\x7F]*$"), F.lit(True))

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from apportion.config import JobConfig
 from apportion.functions.numeric import money_sum, safe_ratio
 
-DIMENSIONS = ("snapshot", "project", "action", "nature_code", "nature")
 MEASURES = ("revenue_budget", "revenue_actual", "expense_budget", "expense_plan", "levy_expense_actual")
 
 # Raw cube result headers (as the finance cube returns them) and the column names used

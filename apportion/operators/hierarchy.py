@@ -21,26 +21,29 @@ def with_prefixes(cost_centers: DataFrame) -> DataFrame:
     )
 
 
-def flatten(cost_centers: DataFrame) -> DataFrame:
-    """Every row with its project label (code p1), parent code and action label (code p2)."""
-    nodes = with_prefixes(cost_centers)
+def attach_ancestors(nodes: DataFrame, cost_centers: DataFrame) -> DataFrame:
+    """Add ``project`` (label of code p1), ``cc_parent`` and ``action`` (code and label of
+    code p2), looked up in the same company; NULLs when the ancestor row is missing.
+
+    (company_id, code) identifies a cost-centre row, so neither join fans out.
+    """
+    keyed = with_prefixes(nodes)
     projects = cost_centers.select(
         F.col("company_id").alias("_pc"), F.col("code").alias("_p1"), F.col("label").alias("project")
     )
     actions = cost_centers.select(
-        F.col("company_id").alias("_ac"),
-        F.col("code").alias("cc_parent"),
-        F.col("label").alias("action"),
+        F.col("company_id").alias("_ac"), F.col("code").alias("cc_parent"), F.col("label").alias("action")
     )
     return (
-        nodes.join(projects, (nodes.company_id == projects._pc) & (nodes.p1 == projects._p1), "left")
-        .join(actions, (nodes.company_id == actions._ac) & (nodes.p2 == actions.cc_parent), "left")
+        keyed.join(projects, (keyed.company_id == projects._pc) & (keyed.p1 == projects._p1), "left")
+        .join(actions, (keyed.company_id == actions._ac) & (keyed.p2 == actions.cc_parent), "left")
         .drop("_pc", "_p1", "_ac")
     )
 
 
 def hierarchy_flatten(cost_centers: DataFrame) -> DataFrame:
-    return flatten(cost_centers).select("company_id", "code", "project", "cc_parent", "action")
+    """Every row with its project label, parent code and action label."""
+    return attach_ancestors(cost_centers, cost_centers).select("company_id", "code", "project", "cc_parent", "action")
 
 
 def active_leaves(cost_centers: DataFrame, config: JobConfig) -> DataFrame:
@@ -51,18 +54,10 @@ def active_leaves(cost_centers: DataFrame, config: JobConfig) -> DataFrame:
 
 
 def leaf_cost_centers(cost_centers: DataFrame, config: JobConfig) -> DataFrame:
-    """Distinct active leaves with their parent code and project and action labels."""
-    leaves = active_leaves(cost_centers, config)
-    projects = cost_centers.select(
-        F.col("company_id").alias("_pc"), F.col("code").alias("_p1"), F.col("label").alias("project")
-    )
-    actions = cost_centers.select(
-        F.col("company_id").alias("_ac"), F.col("code").alias("cc_parent"), F.col("label").alias("action")
-    )
-    keyed = with_prefixes(leaves)
+    """Distinct active leaves with their parent code and project and action labels.
+    Ancestors are looked up among all rows, active or not."""
     return (
-        keyed.join(projects, (keyed.company_id == projects._pc) & (keyed.p1 == projects._p1), "left")
-        .join(actions, (keyed.company_id == actions._ac) & (keyed.p2 == actions.cc_parent), "left")
+        attach_ancestors(active_leaves(cost_centers, config), cost_centers)
         .select(F.col("code").alias("cc"), "cc_parent", "action", "project", F.col("label").alias("unit"))
         .distinct()
     )

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from apportion.config import JobConfig
 from apportion.operators import hierarchy
@@ -43,7 +42,3 @@ def hierarchy_issues(spark: SparkSession, base_dir: str, config: JobConfig | Non
     """Hierarchy findings that make report rows drop or double."""
     return hierarchy.hierarchy_issues(_cc(spark, base_dir), config or JobConfig())
 
-
-def cost_center_count(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rows per company, for load checks."""
-    return _cc(spark, base_dir).groupBy("company_id").agg(F.count(F.lit(1)).alias("rows"))

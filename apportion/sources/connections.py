@@ -14,7 +14,6 @@ for pipelines that must carry on when one source is down.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -87,5 +86,3 @@ def run_sql(
             return spark.createDataFrame([], empty_schema)
         raise
 
-
-Builder = Callable[[SparkSession, str], DataFrame]
