@@ -125,7 +125,10 @@ class MonthlyPlan:
 
     @cached_property
     def attach_cost_centers(self) -> DataFrame:
-        return B.attach_cost_centers(self.project_budget_total, self.leaf_cost_centers)
+        leaves = hierarchy.broadcast_leaves(
+            self.leaf_cost_centers, self.inputs.cost_centers, self.config.broadcast_row_limit
+        )
+        return B.attach_cost_centers(self.project_budget_total, leaves)
 
     @cached_property
     def attach_revenue(self) -> DataFrame:
