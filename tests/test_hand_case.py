@@ -82,3 +82,24 @@ def test_job_stops_on_empty_input(spark, hand_dir, tmp_path):
         J.run_monthly_job(spark, empty_dir, month=2)
     flags = {r["input"]: r["is_empty"] for r in A.require_inputs(spark, empty_dir).collect()}
     assert flags["ledger_expenses"] and not flags["revenue_budget"]
+
+
+def test_job_writes_load_profile_and_extracts(spark, hand_dir, tmp_path):
+    out = str(tmp_path / "job")
+    J.run_monthly_job(spark, hand_dir, out, month=2)
+    profile = {r["dataset"]: r["rows"] for r in spark.read.parquet(f"{out}/load_profile").collect()}
+    assert profile["ledger_expenses"] == 12 and profile["leaf_cost_centers"] == 12
+    computed = spark.read.parquet(f"{out}/audit/computed")
+    assert {r["rule"] for r in computed.select("rule").distinct().collect()} == {"100% CSN", "100% CSN Total", "CI Único"}
+    actual = spark.read.parquet(f"{out}/audit/revenue_actual").collect()
+    assert [(r["project"], float(r["revenue_actual"])) for r in actual] == [("prj2", 400.0)]
+
+
+def test_empty_month_writes_no_partition(spark, hand_dir, tmp_path):
+    import os
+
+    out = str(tmp_path / "job")
+    first = J.run_monthly_job(spark, hand_dir, out, month=2).count()
+    assert J.run_monthly_job(spark, hand_dir, out, month=5).count() == 0  # no snapshot names May
+    assert sorted(d for d in os.listdir(f"{out}/report") if d.startswith("month=")) == ["month=2"]
+    assert spark.read.parquet(f"{out}/report").count() == first
