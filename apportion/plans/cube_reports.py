@@ -49,11 +49,15 @@ def project_in_list(
     """Plan-ratio rows of listed projects (exact names). Without a list, the audit projects of
     the configuration, or else the projects of the carrier-override table."""
     ratio = plan_ratio(spark, base_dir, config)
-    listed = _audit_projects(spark, base_dir, projects, config)
+    listed = audit_projects(spark, base_dir, projects, config)
     return ratio.join(listed, ratio.project == listed._listed, "left_semi")
 
 
-def _audit_projects(spark, base_dir, projects, config) -> DataFrame:
+def audit_projects(
+    spark: SparkSession, base_dir: str, projects: list[str] | None, config: JobConfig | None
+) -> DataFrame:
+    """One-column frame ``_listed`` of audit project names: the given list, else the
+    configured audit projects, else the projects of the carrier-override table."""
     config = config or JobConfig()
     names = projects if projects is not None else config.audit_projects
     if names is not None:
