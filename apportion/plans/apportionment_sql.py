@@ -160,7 +160,23 @@ SELECT pb.project, pb.project_budget,
   CAST(COALESCE(sums.unbudgeted, 0) AS DECIMAL(18,2)) AS unbudgeted_spent_ytd,
   CAST(COALESCE(sums.spent, 0) AS DOUBLE) / NULLIF(CAST(pb.project_budget AS DOUBLE), 0) AS execution
 FROM pb LEFT JOIN sums ON sums.project = pb.project"""
-FORMAT_SOURCE_SQL = MONTHLY_REPORT_SQL
+
+
+def _shown(column: str, exact_decimal: bool) -> str:
+    # Half-away-from-zero rounding of the value's decimal text, then ',' thousands.
+    value = column if exact_decimal else f"CAST(CAST({column} AS VARCHAR) AS DECIMAL(38,12))"
+    return f"CASE WHEN {column} IS NULL THEN NULL ELSE format('{{:,.2f}}', round({value}, 2)) END AS {column}"
+
+
+FORMAT_REPORT_SQL = MONTH_CTES + f"SELECT {_KEY}, " + ", ".join(
+    [
+        _shown("expense_budget", True),
+        _shown("project_budget", True),
+        _shown("coverage", False),
+        _shown("apportioned_month", False),
+        _shown("apportioned_ytd", False),
+    ]
+) + " FROM report"
 
 UNRULED_PROJECTS_SQL = f"""
 WITH e AS (SELECT DISTINCT project FROM ({EXPENSE_BUDGET_SQL}) x WHERE project IS NOT NULL),
