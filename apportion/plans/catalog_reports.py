@@ -40,3 +40,4 @@ def named_datasets(spark: SparkSession, base_dir: str, names: str | list[str] =
 def sql_source(spark: SparkSession, base_dir: str, sql: str = LEAF_COST_CENTERS_TEXT, connection: str = "lake") -> DataFrame:
     """Run a whole SQL text on a named connection; ``lake`` is the folder's tables as views."""
     return run_sql(spark, {"lake": CatalogConnection(base_dir)}, connection, sql)
+

@@ -71,7 +71,7 @@ def test_codes(spark):
     assert _one_col(spark, [" a b\t", None], strip_blank) == ["a b", None]
 
 
-def _reference_fold(text):
+def _fold_statement(text):
     # Statement of the fold, written the long way.
     if text is None:
         return ""
@@ -90,7 +90,7 @@ def test_normalize_text_matches_statement(spark):
     # Made-up memo texts with accents, ligatures, full-width letters and odd spacing.
     texts = ["Órgão, Açaí.", "  ﬁnanceiro  Ａ ", "ÇÃO\tá", "", None, "a.b,c d", "İstanbul", "x" * 5000 + "É"]
     got = _one_col(spark, texts, normalize_text)
-    assert got == [_reference_fold(t) for t in texts]
+    assert got == [_fold_statement(t) for t in texts]
     assert all(fold_text(g) == g for g in got)
 
 
