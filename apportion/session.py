@@ -44,8 +44,9 @@ def build_session(
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the session names none (a local test run), a fresh folder is made once
-    and registered as the session's checkpoint directory.
+    When the session names none and runs in local mode (tests, a laptop), a fresh
+    folder is made once and registered as the session's checkpoint directory. On a
+    cluster a machine-local folder would be wrong, so an unset setting is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -54,6 +55,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         except Exception:
             root = None
     if not root:
+        if not _is_local(spark):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder; jobs write their tables under it")
         root = tempfile.mkdtemp(prefix="apportion-")
         try:
             spark.sparkContext.setCheckpointDir(root)
@@ -65,3 +68,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint root for one run's written tables."""
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def _is_local(spark: SparkSession) -> bool:
+    try:
+        master = spark.sparkContext.master
+    except Exception:
+        master = spark.conf.get("spark.master", "")
+    return str(master).startswith("local")
