@@ -1 +1 @@
-
+"""Column expressions used across the jobs."""

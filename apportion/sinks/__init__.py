@@ -1 +1 @@
-
+"""Table and report sinks."""

@@ -1 +1 @@
-
+"""Structured Streaming jobs over ledger extract files."""
