@@ -71,14 +71,21 @@ def spend_stream(rows: DataFrame, out_dir: str, config: JobConfig | None = None)
     )
 
 
-def dedup_stream(rows: DataFrame, out_dir: str) -> StreamingQuery:
+def dedup_stream(rows: DataFrame, out_dir: str, keep_keys_for: str | None = None) -> StreamingQuery:
     """Append each distinct (entry_id, batch_id) row once, however late a repeat arrives.
 
     The seen keys live in the checkpointed state store (RocksDB when configured), so a
     restart emits nothing twice. Without a watermark the state keeps every key: that is
-    what dropping a repeat of any age requires.
+    what dropping a repeat of any age requires. ``keep_keys_for`` (e.g. ``"30 days"``)
+    bounds the state instead: keys are forgotten once ``posted_at`` has moved that far
+    past them, so only repeats delivered within that window are dropped.
     """
-    distinct = rows.dropDuplicates(["entry_id", "batch_id"])
+    if keep_keys_for:
+        distinct = rows.withWatermark("posted_at", keep_keys_for).dropDuplicatesWithinWatermark(
+            ["entry_id", "batch_id"]
+        )
+    else:
+        distinct = rows.dropDuplicates(["entry_id", "batch_id"])
     return (
         distinct.writeStream.format("parquet")
         .option("checkpointLocation", child(out_dir, "_checkpoint_dedup"))

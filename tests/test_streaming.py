@@ -56,3 +56,14 @@ def test_dedup_and_ingest_streams_match_batch(spark, tmp_path):
     ledger = spark.read.parquet(os.path.join(out, "ledger")).select(*I.LEDGER_COLUMNS)
     assert _same(I._typed(ledger), I.ledger_ingest(spark, base))
     assert _same(ST.read_stream_quarantine(spark, out), I.ledger_rejects(spark, base))
+
+
+def test_bounded_dedup_drops_repeats_within_window(spark, tmp_path):
+    base = data_dir("sf0.001")
+    land = str(tmp_path / "land")
+    _arrivals(spark, base, land, 2)
+    out = str(tmp_path / "out")
+    ST.run_until_caught_up(ST.dedup_stream(ST.extract_stream(spark, land, "*.parquet"), out, keep_keys_for="400 days"))
+    rows = spark.read.parquet(os.path.join(out, "rows"))
+    raw = read_table(spark, base, "ledger_entries")
+    assert _same(rows.select(*raw.columns), raw.distinct())
