@@ -58,10 +58,16 @@ def revenue_pivot(monthly_rev: DataFrame, config: JobConfig) -> DataFrame:
 
 
 def budget_lines(classified: DataFrame, months: list[int]) -> DataFrame:
-    """Per (month, project, action, rule): summed budgeted expense and the least caption."""
+    """Per (month, project, action, rule): summed budgeted expense and the least caption.
+
+    The input is expense cube cells, already aggregated; they are hash-partitioned once by
+    (month, project), which serves both this aggregate and the per-project budget window
+    that follows, instead of one shuffle for each.
+    """
     rows = classified.where(F.col("project").isNotNull() & F.col("action").isNotNull())
     return (
         tag_months(rows, months)
+        .repartition("month", "project")
         .groupBy("month", "project", "action", "rule")
         .agg(money_sum_or_zero(F.col("expense_budget")).alias("expense_budget"), F.min("snapshot").alias("snapshot"))
     )
