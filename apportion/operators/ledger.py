@@ -120,3 +120,24 @@ def spend_for_months(daily: DataFrame, months: list[int]) -> DataFrame:
         money_sum_or_zero(F.when(F.col("month") == F.col("report_month"), F.col("spent"))).alias("spent_month"),
         money_sum_or_zero(F.col("spent")).alias("spent_ytd"),
     )
+
+
+def spend_for_month_from_rows(expenses: DataFrame, month: int, cc_key_length: int) -> DataFrame:
+    """Per cc: spend in ``month`` and from January through it, straight from expense rows.
+
+    Each row feeds at most this one report month, so a single partially aggregated shuffle
+    on (month, cc) replaces the daily and monthly steps. NULL amounts count as 0, as in
+    :func:`spend_for_months`, whose result this equals.
+    """
+    month_col = month_of(F.col("entry_date"))
+    rows = expenses.where(month_col <= month).select(
+        code_suffix(F.col("mgmt_code"), cc_key_length).alias("cc"), month_col.alias("_m"), "amount"
+    )
+    return (
+        rows.where(F.col("cc").isNotNull())
+        .groupBy(F.lit(month).alias("month"), "cc")
+        .agg(
+            money_sum_or_zero(F.when(F.col("_m") == month, F.col("amount"))).alias("spent_month"),
+            money_sum_or_zero(F.col("amount")).alias("spent_ytd"),
+        )
+    )

@@ -101,9 +101,10 @@ def normalize_text(spark: SparkSession, base_dir: str) -> DataFrame:
 def spend_by_cost_center(
     spark: SparkSession, base_dir: str, month: int = DEFAULT_MONTH, config: JobConfig | None = None
 ) -> DataFrame:
-    """Per cost centre, expense in the month and from January through it."""
-    daily = ledger.daily_expenses(_ledger(spark, base_dir), config or JobConfig())
-    return ledger.spend_for_months(daily, [month]).drop("month")
+    """Per cost centre, expense in the month and from January through it (one shuffle)."""
+    config = config or JobConfig()
+    rows = ledger.year_expenses(_ledger(spark, base_dir), config)
+    return ledger.spend_for_month_from_rows(rows, month, config.cc_key_length).drop("month")
 
 
 def monthly_spend_series(spark: SparkSession, base_dir: str, config: JobConfig | None = None) -> DataFrame:

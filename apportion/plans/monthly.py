@@ -90,6 +90,7 @@ class MonthlyPlan:
         """
         self.cube_cells.persist(StorageLevel.MEMORY_AND_DISK)
         self._cells_persisted = True
+        self._sources_persisted = True
         frames = {name: getattr(self, name).persist(StorageLevel.MEMORY_AND_DISK) for name in self.SOURCE_STEPS}
         counts = None
         for name, df in frames.items():
@@ -134,8 +135,16 @@ class MonthlyPlan:
     def attach_revenue(self) -> DataFrame:
         return B.attach_revenue(self.attach_cost_centers, self.revenue_pivot, self.config)
 
+    _sources_persisted = False
+
     @cached_property
     def spend_by_cost_center(self) -> DataFrame:
+        # One month, nothing persisted: one shuffle straight from the ledger rows. Otherwise
+        # reduce per (cc, calendar month) first, then feed each report month.
+        if len(self.months) == 1 and not self._sources_persisted:
+            return ledger.spend_for_month_from_rows(
+                ledger.year_expenses(self.inputs.ledger_entries, self.config), self.months[0], self.config.cc_key_length
+            )
         return ledger.spend_for_months(self.daily_expenses, self.months)
 
     @cached_property

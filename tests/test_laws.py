@@ -91,3 +91,15 @@ def test_ledger_sort_positions_are_gapless_and_ordered(spark, base):
     keys = [(r["entry_date"], r["cc"]) for r in rows]
     for (d1, c1), (d2, c2) in zip(keys, keys[1:]):
         assert d1 < d2 or (d1 == d2 and (c2 is None or (c1 is not None and c1 > c2)))
+
+
+def test_single_month_spend_paths_agree(spark, base):
+    from apportion.config import JobConfig
+    from apportion.operators import ledger
+
+    raw = load_inputs(spark, base).ledger_entries
+    cfg = JobConfig()
+    for m in (1, 6, 12):
+        direct = ledger.spend_for_month_from_rows(ledger.year_expenses(raw, cfg), m, cfg.cc_key_length)
+        stepped = ledger.spend_for_months(ledger.daily_expenses(raw, cfg), [m])
+        assert direct.exceptAll(stepped).count() == 0 and stepped.exceptAll(direct).count() == 0
