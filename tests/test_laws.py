@@ -103,3 +103,15 @@ def test_single_month_spend_paths_agree(spark, base):
         direct = ledger.spend_for_month_from_rows(ledger.year_expenses(raw, cfg), m, cfg.cc_key_length)
         stepped = ledger.spend_for_months(ledger.daily_expenses(raw, cfg), [m])
         assert direct.exceptAll(stepped).count() == 0 and stepped.exceptAll(direct).count() == 0
+
+
+def test_months_outside_range(spark, base):
+    from apportion.plans import cube_reports as C
+
+    for bad in (0, 13, 99):
+        out = C.snapshot_month_filter(spark, base, month=bad)
+        assert out.columns == ["fact_id", "snapshot"] and out.count() == 0
+        with pytest.raises(ValueError):
+            A.monthly_report(spark, base, month=bad)
+        with pytest.raises(ValueError):
+            A.apportionment(spark, base, month=bad)
