@@ -10,7 +10,8 @@ after a stop rebuilds the same partitions with the same rows: nothing is lost
 and nothing is appended twice, and untouched months are never rewritten.
 
 ``merge_batches`` upserts batches into a current ledger keyed by entry_id, the
-greatest batch winning. Each merge writes a new version folder and then moves
+greatest batch winning; only entries named by the batches are regrouped. Each merge
+writes a new version folder and then moves
 a version to an append-only pointer table, so a stopped merge leaves the previous
 version in force.
 """
@@ -93,17 +94,30 @@ def latest_versions(rows: DataFrame) -> DataFrame:
     return picked.select("entry_id", *[F.col(f"_row.{c}").alias(c) for c in others])
 
 
-def merge_batches(spark: SparkSession, batches: DataFrame, out_dir: str) -> DataFrame:
-    """Upsert ``batches`` into the current ledger under ``out_dir``; returns the new version."""
+def merge_batches(
+    spark: SparkSession, batches: DataFrame, out_dir: str, key_broadcast_limit: int = 5_000_000
+) -> DataFrame:
+    """Upsert ``batches`` into the current ledger under ``out_dir``; returns the new version.
+
+    Only entries named by the incoming batches are regrouped: the current ledger is split
+    by an anti-join and a semi-join on the incoming entry ids, so untouched entries are
+    scanned and copied but never shuffled. The key set is broadcast when its counted size
+    is at most ``key_broadcast_limit``; above it the planner shuffles both sides.
+    """
     pointer = child(out_dir, "_current")
     version = 0
-    current = None
+    incoming = batches.select(*LEDGER_ENTRIES.fieldNames())
     if table_exists(spark, pointer):
         version = spark.read.schema(POINTER).parquet(pointer).agg(F.max("version")).first()[0] or 0
         current = spark.read.schema(LEDGER_ENTRIES).parquet(child(out_dir, f"v{version}"))
-    incoming = batches.select(*LEDGER_ENTRIES.fieldNames())
-    combined = incoming if current is None else current.unionByName(incoming)
-    merged = latest_versions(combined)
+        keys = incoming.select("entry_id").distinct()
+        if keys.limit(key_broadcast_limit + 1).count() <= key_broadcast_limit:
+            keys = F.broadcast(keys)
+        untouched = current.join(keys, "entry_id", "left_anti")
+        touched = current.join(keys, "entry_id", "left_semi").unionByName(incoming)
+        merged = untouched.unionByName(latest_versions(touched).select(*LEDGER_ENTRIES.fieldNames()))
+    else:
+        merged = latest_versions(incoming)
     target = child(out_dir, f"v{version + 1}")
     merged.write.mode("overwrite").parquet(target)
     spark.createDataFrame([(version + 1,)], POINTER).write.mode("append").parquet(pointer)
