@@ -103,3 +103,13 @@ def test_empty_month_writes_no_partition(spark, hand_dir, tmp_path):
     assert J.run_monthly_job(spark, hand_dir, out, month=5).count() == 0  # no snapshot names May
     assert sorted(d for d in os.listdir(f"{out}/report") if d.startswith("month=")) == ["month=2"]
     assert spark.read.parquet(f"{out}/report").count() == first
+
+
+def test_rerun_with_empty_month_reads_no_stale_rows(spark, hand_dir, tmp_path):
+    out = str(tmp_path / "job")
+    assert J.run_monthly_job(spark, hand_dir, out, month=2).count() == 8
+    tables = hand_case_tables()
+    # Same output folder, new inputs whose budget lines all sit in the May snapshot.
+    tables["cube_fact"] = [f if f[5] is None else f[:3] + ("01/Mai",) + f[4:] for f in tables["cube_fact"]]
+    changed = write_tables(spark, str(tmp_path / "changed"), tables)
+    assert J.run_monthly_job(spark, changed, out, month=2).count() == 0
