@@ -75,7 +75,7 @@ class _Cache(dict):
         self.value = value
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 1_000_000:
+        if len(self) > 300_000:
             self.clear()
         self[word] = self.value(word)
         return self[word]

@@ -9,11 +9,13 @@ and repeated windows come along, and two rules on them reject a text before its
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .batches import with_text_columns
+from .batches import slices, texts_of, with_text_columns
 
 BUCKETS = 1 << 16
 WINDOW = 8
@@ -29,8 +31,6 @@ def _mixed(x: np.ndarray) -> np.ndarray:
 
 def word_hashes(words: list[bytes], known: dict[bytes, int]) -> np.ndarray:
     """64-bit hash of each word, kept in ``known`` so that a repeated word costs a look-up."""
-    import xxhash
-
     def new(word: bytes) -> int:
         value = known[word] = xxhash.xxh64_intdigest(word)
         return value
@@ -68,16 +68,14 @@ def repeated_lines(text: bytes) -> int:
 
 def bucket_counts(documents: DataFrame) -> np.ndarray:
     """N-grams of all texts per bucket: one vector per task is summed by bucket, not the texts."""
-    import pyarrow as pa
-
-    from .batches import texts_of
-
     def count(batches):
         total, known = np.zeros(BUCKETS, np.int64), {}
         for batch in batches:
-            for text in texts_of(batch.column(0)):
-                total += np.bincount(ngram_buckets(word_hashes(text.split(), known)), minlength=BUCKETS)
-                if len(known) > 500_000:
+            texts = texts_of(batch.column(0))
+            for start, stop in slices(texts):
+                found = [ngram_buckets(word_hashes(text.split(), known)) for text in texts[start:stop]]
+                total += np.bincount(np.concatenate(found), minlength=BUCKETS)
+                if len(known) > 300_000:
                     known.clear()
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["bucket", "n"])
@@ -115,8 +113,11 @@ def with_quality_rules(documents: DataFrame, log_ratio: np.ndarray, threshold: f
     fields = [T.StructField(n, T.LongType()) for n in names]
     fields += [T.StructField("base_failed", T.BooleanType()), T.StructField("kept", T.BooleanType()), T.StructField("log_ratio", T.DoubleType())]
 
+    known: dict[bytes, int] = {}  # each task starts with an empty copy
+
     def measure(texts: list[bytes]) -> list[list]:
-        known: dict[bytes, int] = {}
+        if len(known) > 300_000:
+            known.clear()
         rows = []
         for text in texts:
             words = text.split()

@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from apportion.session import run_folder
+
 from .batches import with_text_columns
 from .components import connected_components
 
@@ -78,8 +80,12 @@ def near_duplicate_groups(spark: SparkSession, fingerprints: DataFrame, max_bits
 
     Rows are in one group when a chain of links joins them; equal fingerprints are always
     linked. ``component_id`` is the smallest doc_id of the group. Null ids are grouped too but
-    never name a group unless it has no other id.
+    never name a group unless it has no other id. The fingerprints are written to the shared
+    folder first, so that the texts are read once.
     """
+    folder = run_folder(spark, "fingerprints")
+    fingerprints.write.parquet(folder)
+    fingerprints = spark.read.schema(fingerprints.schema).parquet(folder)
     distinct = fingerprints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     linked = connected_components(spark, link_fingerprints(distinct.select("fingerprint"), max_bits))
     named = distinct.join(linked, distinct.fingerprint == linked.node, "left").select(
