@@ -15,8 +15,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apportion.session import run_folder
@@ -237,99 +239,93 @@ def _found(keys: np.ndarray, table: np.ndarray, counts: np.ndarray) -> np.ndarra
     return np.where(table[at] == keys, counts[at], 0)
 
 
-SUMS = ("n_tokens", "n_known", "base", "score")
+def _sums(places: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+    return np.bincount(places, values, size).astype(np.float64)
 
 
-def score_documents(documents: DataFrame, model: KatzModel, kept: dict[str, Column] | None = None) -> DataFrame:
+DOCUMENTS = "ids array<long>, n_tokens array<long>, n_known array<long>, base array<double>"
+
+
+def score_documents(documents: DataFrame, model: KatzModel) -> DataFrame:
     """(doc_id, n_tokens, n_known, train_tokens, base_score, score) for every row of ``documents``.
 
     ``base_score`` is the text's log10 probability with add-one smoothed single words, ``score`` that of
-    the Katz model. A null text has only its end. ``kept`` names further columns made from doc_id.
-    Repeated rows get a row each.
+    the Katz model. A null text has only its end. Repeated rows get a row each.
+
+    Documents are taken in groups of about FLUSH_TOKENS tokens. Each part of the tables gets a
+    group's pairs and rare words and returns one vector of sums over the group's documents. A group
+    is named by its place in the input, so ``documents`` should come from files, which a task that runs
+    again reads in the same order.
     """
     parts, small = model.parts, _Ids(model)
     counts, unigram, history, backoff, discount = model.counts, model.unigram, model.history, model.backoff, model.discount
     rare_total = counts[RARE] + model.types - np.count_nonzero(counts[1:]) + 1
-    all_types = model.tokens + model.types + 1
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """For each part: its pairs and rare words with their documents, and what needs no table."""
         ids_of, hash_of = _Cache(small.id_of), _Cache(_hash)
 
-        def both(word: bytes) -> int:
+        def value(word: bytes) -> int:
             return ids_of[word] or hash_of[word]
 
-        for values, lengths, rows in _token_batches(batches, both):
-            rare = values >= HASHED
+        first = TaskContext.get().partitionId() << 32
+        for number, (values, lengths, rows) in enumerate(_token_batches(batches, value)):
+            rare, starts = values >= HASHED, np.cumsum(lengths) - lengths
             ids = np.where(rare, RARE, values).astype(np.int64)
             text = np.repeat(np.arange(len(lengths)), lengths).astype(np.uint32)
-            known = np.add.reduceat(~rare, np.cumsum(lengths) - lengths)
-            base = np.add.reduceat(np.where(rare, 0.0, np.log10(counts[ids] + 1)), np.cumsum(lengths) - lengths)
-            row_ids = np.array([b.column("row")[i].as_py() for b, i in rows], np.int64)
-            doc_ids = [b.column("doc_id")[i].as_py() for b, i in rows]
+            known = np.add.reduceat((~rare).astype(np.int64), starts)
+            base = np.add.reduceat(np.where(rare, 0.0, np.log10(counts[ids] + 1)), starts)
+            whole = [[batch.column("doc_id")[row].as_py() for batch, row in rows], lengths, known, base]
             pairs, words = _pairs(ids, lengths), values[rare]
-            by_pair = dict(_by_part(pairs, parts))
-            by_word = dict(_by_part(words, parts))
-            whole = pa.record_batch({"row": row_ids, "doc_id": pa.array(doc_ids, pa.int64()), "n_tokens": lengths, "n_known": known, "base": base})
+            by_pair, by_word = dict(_by_part(pairs, parts)), dict(_by_part(words, parts))
             none = np.zeros(0, np.int64)
             for p in range(parts):
-                a, b, mine = by_pair.get(p, none), by_word.get(p, none), np.arange(p, len(rows), parts)
-                sums = [whole.column(name).take(pa.array(mine)) for name in whole.schema.names]
+                a, b = by_pair.get(p, none), by_word.get(p, none)
+                arrays = [pa.array([x.tobytes()]) for x in (pairs[a], text[a], words[b], text[rare][b])]
+                # One part also takes along what is known of the documents themselves.
+                lists = [pa.array([x if p == number % parts else None], kind) for x, kind in zip(whole, kinds)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([p], pa.int32()), *(pa.array([x.tobytes()]) for x in (row_ids, pairs[a], text[a], words[b], text[rare][b])),
-                     *(pa.array([s.to_pylist()], pa.list_(s.type)) for s in sums)], schema=posted)
+                    [pa.array([p], pa.int32()), pa.array([first + number]), pa.array([len(rows)]), *arrays, *lists], names=names)
 
-    lists = {"row": pa.int64(), "doc_id": pa.int64(), "n_tokens": pa.int64(), "n_known": pa.int64(), "base": pa.float64()}
-    posted = pa.schema([("part", pa.int32()), *((n, pa.binary()) for n in ("rows", "pairs", "pair_texts", "words", "word_texts")),
-                        *((n, pa.list_(t)) for n, t in lists.items())])
-    schema = "part int, rows binary, pairs binary, pair_texts binary, words binary, word_texts binary, " \
-             "row array<long>, doc_id array<long>, n_tokens array<long>, n_known array<long>, base array<double>"
+    names = ["part", "batch", "size", "pairs", "pair_texts", "words", "word_texts", "ids", "n_tokens", "n_known", "base"]
+    kinds = [pa.list_(pa.int64())] * 3 + [pa.list_(pa.float64())]
 
     def evaluate(posts: pa.Table, tables: pa.Table) -> pa.Table:
-        """Sums per document over one part's pairs and rare words."""
+        """Per posted group, the sums over one part's pairs and rare words for each of its documents."""
         pair_keys = pair_counts = word_keys = word_counts = np.zeros(0, np.uint64)
         for kind, keys, n in zip(*(tables[c].to_pylist() for c in ("kind", "keys", "counts"))):
             if kind == "pairs":
                 pair_keys, pair_counts = np.frombuffer(keys, np.uint32), np.frombuffer(n, np.int64)
             else:
                 word_keys, word_counts = np.frombuffer(keys, np.uint64), np.frombuffer(n, np.int64)
-        out = []
-        for post in posts.to_batches(max_chunksize=1):
-            get = {name: post.column(name)[0].as_py() for name in post.schema.names}
-            rows = np.frombuffer(get["rows"], np.int64)
-            keys, text = np.frombuffer(get["pairs"], np.uint32), np.frombuffer(get["pair_texts"], np.uint32)
+        sums = []
+        for post in posts.select(names[2:7]).to_batches(max_chunksize=1):
+            size, *packed = (column[0].as_py() for column in post.columns)
+            keys, text = np.frombuffer(packed[0], np.uint32), np.frombuffer(packed[1], np.uint32)
             n, before, word = _found(keys, pair_keys, pair_counts), keys >> 16, keys & 0xFFFF
             seen = n * np.where(n <= KEPT_COUNT, discount[np.minimum(n, KEPT_COUNT)], 1.0) / np.maximum(history[before], 1)
-            score = np.bincount(text, np.log10(np.where(n > 0, seen, np.maximum(backoff[before] * unigram[word], 1e-300))), len(rows))
-            keys, text = np.frombuffer(get["words"], np.uint64), np.frombuffer(get["word_texts"], np.uint32)
+            chance = np.where(n > 0, seen, np.maximum(backoff[before] * unigram[word], 1e-300))
+            score = _sums(text, np.log10(chance), size)
+            keys, text = np.frombuffer(packed[2], np.uint64), np.frombuffer(packed[3], np.uint32)
             n = _found(keys, word_keys, word_counts)
-            score += np.bincount(text, np.log10((n + 1) / rare_total), len(rows))
-            base, known = np.bincount(text, np.log10(n + 1.0), len(rows)), np.bincount(text, n > 0, len(rows)).astype(np.int64)
-            used = np.flatnonzero((score != 0) | (known > 0))
-            zero = np.zeros(len(used), np.int64)
-            out.append(pa.table({"row": rows[used], "doc_id": pa.nulls(len(used), pa.int64()), "copies": zero, "n_tokens": zero,
-                                 "n_known": known[used], "base": base[used], "score": score[used]}))
-            own = {name: pa.array(get[name], kind) for name, kind in lists.items()}
-            size = len(get["row"])
-            out.append(pa.table({"row": own["row"], "doc_id": own["doc_id"], "copies": np.ones(size, np.int64), "n_tokens": own["n_tokens"],
-                                 "n_known": own["n_known"], "base": own["base"], "score": np.zeros(size)}))
-        return pa.concat_tables(out) if out else pa.table({n: pa.array([], t) for n, t in returned.items()})
-
-    returned = {"row": pa.int64(), "doc_id": pa.int64(), "copies": pa.int64(), "n_tokens": pa.int64(), "n_known": pa.int64(),
-                "base": pa.float64(), "score": pa.float64()}
+            score += _sums(text, np.log10((n + 1) / rare_total), size)
+            sums.append([x.tobytes() for x in (_sums(text, n > 0, size), _sums(text, np.log10(n + 1.0), size), score)])
+        columns = [pa.array([s[i] for s in sums], pa.binary()) for i in range(3)]
+        return pa.table([posts["batch"], *columns, *(posts[n] for n in names[7:])], names=["batch", "known_sum", "base_sum", "score_sum", *names[7:]])
+
+    def total(table: pa.Table) -> pa.Table:
+        """The documents of one group with the sums of all parts."""
+        known, base, score = (sum(np.frombuffer(x, np.float64) for x in table[c].to_pylist()) for c in ("known_sum", "base_sum", "score_sum"))
+        own = table.filter(pc.is_valid(table["ids"])).select(names[7:]).to_batches()[0]
+        ids, lengths, frequent, rest = (column[0].values for column in own.columns)
+        return pa.table({"doc_id": ids, "n_tokens": lengths, "n_known": frequent.to_numpy() + known.astype(np.int64),
+                         "base_score": rest.to_numpy() + base, "score": score})
+
     tables = model.words.withColumn("kind", F.lit("words")).union(model.pairs.withColumn("kind", F.lit("pairs")))
-    source = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("doc_id", "text").alias("row"))
-    sums = (
-        source.mapInArrow(post, schema).groupBy("part").cogroup(tables.groupBy("part"))
-        .applyInArrow(evaluate, "row long, doc_id long, copies long, n_tokens long, n_known long, base double, score double")
-        .groupBy("row").agg(F.max("doc_id").alias("doc_id"), F.sum("copies").alias("copies"), *(F.sum(c).alias(c) for c in SUMS))
-    )
-    # Equal rows share a sum: each gets its part of it.
-    each = sums.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
-    n_tokens = (F.col("n_tokens") / F.col("copies")).cast("long")
-    return each.select(
-        "doc_id", *(column.alias(name) for name, column in (kept or {}).items()), n_tokens.alias("n_tokens"),
-        (F.col("n_known") / F.col("copies")).cast("long").alias("n_known"), F.lit(model.tokens).cast("long").alias("train_tokens"),
-        (F.col("base") / F.col("copies") - n_tokens * float(np.log10(all_types))).alias("base_score"),
-        (F.col("score") / F.col("copies")).alias("score"),
-    )
+    posted = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
+        post, f"part int, batch long, size long, pairs binary, pair_texts binary, words binary, word_texts binary, {DOCUMENTS}")
+    summed = posted.groupBy("part").cogroup(tables.groupBy("part")).applyInArrow(
+        evaluate, f"batch long, known_sum binary, base_sum binary, score_sum binary, {DOCUMENTS}")
+    scored = summed.groupBy("batch").applyInArrow(total, "doc_id long, n_tokens long, n_known long, base_score double, score double")
+    tokens = F.lit(model.tokens).cast("long").alias("train_tokens")
+    base = F.col("base_score") - F.col("n_tokens") * float(np.log10(model.tokens + model.types + 1))
+    return scored.select("doc_id", "n_tokens", "n_known", tokens, base.alias("base_score"), "score")

@@ -41,7 +41,8 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log-probability of every document under a backoff model of the six sevenths not held out."""
     documents = read(spark, folder, "documents")
     model = katz.fit_katz(spark, documents.where(fold(7) != 2))
-    return katz.score_documents(documents, model, {"held_out": fold(7) == 2})
+    return katz.score_documents(documents, model).select(
+        "doc_id", (fold(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
