@@ -18,16 +18,19 @@ from pyspark.sql import functions as F
 
 from apportion.session import run_folder
 
+from .sampling import bounded_sample
 
-def fit_domains(labelled: DataFrame, domains: list[str], max_documents: int = 4000, buckets: int = 1024):
-    """Word-based classifier of ``domains`` from ``labelled`` (text, domain).
 
-    It takes the ``max_documents`` rows with the smallest hash of their text; rows without a text
-    or with another domain are left out. None when fewer than two domains have a row.
+def fit_domains(labelled: DataFrame, domains: list[str], documents: int = 4000, buckets: int = 1024):
+    """Word-based classifier of ``domains`` from ``labelled`` (doc_id, text, domain).
+
+    It takes a sample of about ``documents`` rows; rows without a text or with another domain are left
+    out. None when fewer than two domains have a row.
     """
     number = F.array_position(F.array(*map(F.lit, domains)), F.col("domain")) - 1
-    known = labelled.where(F.col("domain").isin(domains) & F.col("text").isNotNull()).select("text", number.cast("double").alias("label"))
-    sample = known.orderBy(F.xxhash64("text"), "label").limit(max_documents).persist()
+    known = labelled.where(F.col("domain").isin(domains) & F.col("text").isNotNull()).select(
+        "doc_id", "text", number.cast("double").alias("label"))
+    sample = bounded_sample(known, documents).persist()
     try:
         if sample.agg(F.count_distinct("label")).first()[0] < 2:
             return None

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .batches import slices, texts_of, with_text_columns
+from .sampling import bounded_sample
 
 BUCKETS = 1 << 16
 WINDOW = 8
@@ -87,15 +88,15 @@ def bucket_counts(documents: DataFrame) -> np.ndarray:
     return result
 
 
-def fit_log_ratio(documents: DataFrame, labels: DataFrame, max_targets: int = 20_000, prior: float = BUCKETS) -> np.ndarray:
+def fit_log_ratio(documents: DataFrame, labels: DataFrame, targets: int = 20_000, prior: float = BUCKETS) -> np.ndarray:
     """log(target / corpus) probability per bucket.
 
-    The target is the ``max_targets`` documents of good quality in ``labels`` with the smallest
-    hash of their id; the corpus is every document. The target is smoothed by ``prior`` n-grams
+    The target is a sample of about ``targets`` documents of good quality in ``labels``; the corpus is
+    every document. The target is smoothed by ``prior`` n-grams
     spread as in the corpus. Without any target all ratios are 0.
     """
-    good = labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_targets)
-    target = bucket_counts(documents.join(F.broadcast(good), "doc_id", "left_semi"))  # at most max_targets ids
+    good = bounded_sample(labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct(), targets)
+    target = bucket_counts(documents.join(F.broadcast(good), "doc_id", "left_semi"))  # about `targets` ids at most
     corpus = bucket_counts(documents)
     if not target.sum():
         return np.zeros(BUCKETS)

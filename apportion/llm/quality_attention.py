@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .batches import with_text_columns
+from .sampling import bounded_sample
 
 PASSAGE_BYTES = 1024
 TRIGRAM_BUCKETS = 256
@@ -112,11 +113,11 @@ def train(x: np.ndarray, counts: np.ndarray, labels: np.ndarray, steps: int = 30
     return AttentionModel(mean, scale, w)
 
 
-def fit_quality(documents: DataFrame, labels: DataFrame, max_per_class: int = 3000) -> AttentionModel | None:
+def fit_quality(documents: DataFrame, labels: DataFrame, per_class: int = 3000) -> AttentionModel | None:
     """Learn from ``labels`` (doc_id, quality 0/1) joined to the texts of ``documents``.
 
-    Of each class the ``max_per_class`` documents with the smallest hash of their id are taken,
-    which bounds the training set at any corpus size. Rows without an id or a label are left
+    Of each class a sample of about ``per_class`` documents is taken, which bounds the training set
+    at any corpus size. Rows without an id or a label are left
     out, and so are ids with both labels. None when a class has no document: there is nothing to learn then.
     """
     known = (
@@ -124,9 +125,8 @@ def fit_quality(documents: DataFrame, labels: DataFrame, max_per_class: int = 30
         .groupBy("doc_id").agg(F.min("quality").alias("label"), F.max("quality").alias("other"))
         .where("label = other").select("doc_id", "label")
     )
-    order = F.xxhash64("doc_id")
-    chosen = [known.where(F.col("label") == c).orderBy(order, "doc_id").limit(max_per_class) for c in (0, 1)]
-    bounded = F.broadcast(chosen[0].unionByName(chosen[1]))  # at most 2 * max_per_class ids
+    chosen = [bounded_sample(known.where(F.col("label") == c), per_class) for c in (0, 1)]
+    bounded = F.broadcast(chosen[0].unionByName(chosen[1]))  # about 2 * per_class ids at most
     texts = documents.select("doc_id", "text").join(bounded, "doc_id")
 
     def encoded(batch: list[bytes]) -> list[list]:

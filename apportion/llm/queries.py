@@ -85,7 +85,7 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
     """How often to use each document so that languages reach their target shares of the tokens."""
     documents = read(spark, folder, "documents")
-    model = mixing.fit_domains(documents.select("text", F.col("lang").alias("domain")), sorted(LANGUAGE_TARGETS))
+    model = mixing.fit_domains(documents.select("doc_id", "text", F.col("lang").alias("domain")), sorted(LANGUAGE_TARGETS))
     return mixing.mix_to_targets(spark, documents, model, LANGUAGE_TARGETS, keep=["doc_id"])
 
 
