@@ -104,7 +104,7 @@ def fit_log_ratio(documents: DataFrame, labels: DataFrame, targets: int = 20_000
     return np.log((target + prior * usual) / (target.sum() + prior)) - np.log(usual)
 
 
-def with_quality_rules(documents: DataFrame, log_ratio: np.ndarray, threshold: float = -0.17, keep: list[str] | None = None) -> DataFrame:
+def with_quality_rules(documents: DataFrame, log_ratio: np.ndarray, threshold: float = -0.12, keep: list[str] | None = None) -> DataFrame:
     """Every row of ``documents`` with its text's counts, mean log ratio and verdict ``kept``.
 
     A text fails the plain rules when it has under 20 words or when windows found twice or more
