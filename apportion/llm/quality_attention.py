@@ -113,7 +113,7 @@ def train(x: np.ndarray, counts: np.ndarray, labels: np.ndarray, steps: int = 30
     return AttentionModel(mean, scale, w)
 
 
-def fit_quality(documents: DataFrame, labels: DataFrame, per_class: int = 3000) -> AttentionModel | None:
+def fit_quality(documents: DataFrame, labels: DataFrame, per_class: int = 2000) -> AttentionModel | None:
     """Learn from ``labels`` (doc_id, quality 0/1) joined to the texts of ``documents``.
 
     Of each class a sample of about ``per_class`` documents is taken, which bounds the training set
