@@ -52,8 +52,6 @@ class JobConfig:
     full_rules: tuple[str, ...] = FULL_RULES
     known_rules: tuple[str, ...] = KNOWN_RULES
     close_day: int = 5
-    # Largest cost-centre table (rows) whose leaves are broadcast to the budget-line join.
-    broadcast_row_limit: int = 2_000_000
     audit_projects: tuple[str, ...] | None = field(default=None)
 
     @property

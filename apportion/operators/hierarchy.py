@@ -63,17 +63,6 @@ def leaf_cost_centers(cost_centers: DataFrame, config: JobConfig) -> DataFrame:
     )
 
 
-def broadcast_leaves(leaves: DataFrame, cost_centers: DataFrame, row_limit: int) -> DataFrame:
-    """Mark the leaf table for broadcast when the cost-centre table it comes from has at
-    most ``row_limit`` rows (counted, not estimated: the estimate of a self-joined table is
-    the product of its sides). Above the limit the planner's own choice stands, a
-    sort-merge join that AQE may still turn into a broadcast at run time.
-    """
-    if cost_centers.limit(row_limit + 1).count() <= row_limit:
-        return F.broadcast(leaves)
-    return leaves
-
-
 def distinct_cost_centers(cost_centers: DataFrame) -> DataFrame:
     return cost_centers.select("code", "label", "active").distinct()
 

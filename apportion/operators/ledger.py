@@ -63,20 +63,18 @@ def sort_daily(daily: DataFrame) -> DataFrame:
 def with_position(daily: DataFrame) -> DataFrame:
     """1-based place in the (date asc, cc desc) order.
 
-    A global ``row_number`` would pull every row into one task; instead the rows are
-    range-partitioned by the sort key, each partition is numbered locally with
-    ``monotonically_increasing_id`` and shifted by the row counts of the partitions
-    before it (one small aggregate, one row per partition).
+    Rows are numbered within their date and shifted by the number of rows of earlier dates, so
+    no task sorts the whole table and the result does not depend on how rows are partitioned.
     """
-    ordered = sort_daily(daily).withColumn("_pid", F.spark_partition_id())
-    ordered = ordered.withColumn("_mid", F.monotonically_increasing_id())
-    starts = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
-    cumulative = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = starts.withColumn("_before", F.coalesce(F.sum("_n").over(cumulative), F.lit(0)))
+    within = Window.partitionBy("entry_date").orderBy(F.col("cc").desc_nulls_last())
+    earlier = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)  # one row per date
+    dates = daily.groupBy(F.col("entry_date").alias("_day")).agg(F.count(F.lit(1)).alias("_n"))
+    dates = dates.select("_day", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    numbered = daily.withColumn("_place", F.row_number().over(within))
     return (
-        ordered.join(F.broadcast(offsets.select("_pid", "_first", "_before")), "_pid")
-        .withColumn("position", (F.col("_mid") - F.col("_first") + F.col("_before") + 1).cast("bigint"))
-        .drop("_pid", "_mid", "_first", "_before")
+        numbered.join(dates, F.col("entry_date").eqNullSafe(F.col("_day")))
+        .withColumn("position", (F.col("_place") + F.col("_before")).cast("bigint"))
+        .drop("_day", "_place", "_before")
     )
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from apportion.config import JobConfig
 from apportion.operators.validation import LEDGER_COLUMNS, REJECT_COLUMNS, rejected_rows, valid_rows, with_checks
 from apportion.session import run_folder
-from apportion.sinks.tables import append_table, child, replace_table, table_exists
+from apportion.sinks.tables import append_table, child, read_written, replace_table, table_exists
 from apportion.sources.tables import LEDGER_ENTRIES, read_table
 
 BATCHES_DONE = T.StructType([T.StructField("batch_id", T.IntegerType())])
@@ -54,12 +54,15 @@ def ingest_batches(spark: SparkSession, raw: DataFrame, out_dir: str, config: Jo
 
 
 def read_ledger(spark: SparkSession, out_dir: str) -> DataFrame:
-    path = child(out_dir, "ledger")
-    return spark.read.parquet(path).select(*LEDGER_COLUMNS)
+    """The validated ledger; no rows, with its columns, when every row so far was rejected."""
+    empty = valid_rows(with_checks(spark.createDataFrame([], LEDGER_ENTRIES), JobConfig()), JobConfig())
+    return read_written(spark, child(out_dir, "ledger"), empty.schema).select(*LEDGER_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(child(out_dir, "quarantine")).select(*REJECT_COLUMNS)
+    """Rejected rows with their reason; no rows when every row so far was valid."""
+    empty = rejected_rows(with_checks(spark.createDataFrame([], LEDGER_ENTRIES), JobConfig()))
+    return read_written(spark, child(out_dir, "quarantine"), empty.schema).select(*REJECT_COLUMNS)
 
 
 def ledger_ingest(spark: SparkSession, base_dir: str, config: JobConfig | None = None, out_dir: str | None = None) -> DataFrame:
@@ -94,15 +97,12 @@ def latest_versions(rows: DataFrame) -> DataFrame:
     return picked.select("entry_id", *[F.col(f"_row.{c}").alias(c) for c in others])
 
 
-def merge_batches(
-    spark: SparkSession, batches: DataFrame, out_dir: str, key_broadcast_limit: int = 5_000_000
-) -> DataFrame:
+def merge_batches(spark: SparkSession, batches: DataFrame, out_dir: str) -> DataFrame:
     """Upsert ``batches`` into the current ledger under ``out_dir``; returns the new version.
 
     Only entries named by the incoming batches are regrouped: the current ledger is split
     by an anti-join and a semi-join on the incoming entry ids, so untouched entries are
-    scanned and copied but never shuffled. The key set is broadcast when its counted size
-    is at most ``key_broadcast_limit``; above it the planner shuffles both sides.
+    never regrouped. Adaptive execution broadcasts the key set when its measured size allows.
     """
     pointer = child(out_dir, "_current")
     version = 0
@@ -111,8 +111,6 @@ def merge_batches(
         version = spark.read.schema(POINTER).parquet(pointer).agg(F.max("version")).first()[0] or 0
         current = spark.read.schema(LEDGER_ENTRIES).parquet(child(out_dir, f"v{version}"))
         keys = incoming.select("entry_id").distinct()
-        if keys.limit(key_broadcast_limit + 1).count() <= key_broadcast_limit:
-            keys = F.broadcast(keys)
         untouched = current.join(keys, "entry_id", "left_anti")
         touched = current.join(keys, "entry_id", "left_semi").unionByName(incoming)
         merged = untouched.unionByName(latest_versions(touched).select(*LEDGER_ENTRIES.fieldNames()))

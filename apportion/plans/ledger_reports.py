@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from apportion.config import DEFAULT_MONTH, JobConfig
 from apportion.functions.codes import code_suffix as last_chars
@@ -12,7 +13,8 @@ from apportion.functions.dates import parse_entry_date
 from apportion.functions.numeric import money, money_sum_or_zero
 from apportion.functions.text import normalize_text as fold
 from apportion.operators import ledger
-from apportion.sources.tables import read_table
+from apportion.operators.hierarchy import active_leaves
+from apportion.sources.tables import LEDGER_ENTRIES, read_table, table_path
 
 
 def _ledger(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -121,9 +123,10 @@ def monthly_spend_series(spark: SparkSession, base_dir: str, config: JobConfig |
 def late_postings(spark: SparkSession, base_dir: str, config: JobConfig | None = None) -> DataFrame:
     """Per cost centre and month, expense posted on time versus after the month's close."""
     config = config or JobConfig()
-    rows = ledger.year_expenses(_ledger(spark, base_dir), config).withColumn(
-        "cc", last_chars(F.col("mgmt_code"), config.cc_key_length)
-    )
+    # Posting times are stored without a zone and compared as such, whatever the session's zone is.
+    fields = [T.StructField(f.name, T.TimestampNTZType() if f.name == "posted_at" else f.dataType) for f in LEDGER_ENTRIES]
+    entries = spark.read.schema(T.StructType(fields)).parquet(table_path(base_dir, "ledger_entries"))
+    rows = ledger.year_expenses(entries, config).withColumn("cc", last_chars(F.col("mgmt_code"), config.cc_key_length))
     close = F.make_timestamp_ntz(
         F.year(F.add_months(F.col("entry_date"), 1)),
         F.month(F.add_months(F.col("entry_date"), 1)),
@@ -132,7 +135,7 @@ def late_postings(spark: SparkSession, base_dir: str, config: JobConfig | None =
         F.lit(0),
         F.lit(0),
     )
-    late = F.col("posted_at").cast("timestamp_ntz") >= close
+    late = F.col("posted_at") >= close
     return rows.groupBy("cc", ledger.month_of(F.col("entry_date")).alias("month")).agg(
         money_sum_or_zero(F.when(~late, F.col("amount"))).alias("on_time"),
         money_sum_or_zero(F.when(late, F.col("amount"))).alias("late"),
@@ -198,22 +201,17 @@ def approx_distinct_cost_centers(
 
 
 def orphan_spend(spark: SparkSession, base_dir: str, config: JobConfig | None = None) -> DataFrame:
-    """The year's expense per cost-centre key that matches no leaf of the hierarchy (any
-    company, active or not), with row and day counts: spend no report can attribute.
-
-    The hierarchy side is deduplicated to one row per code before the anti-join.
+    """The year's expense per cost-centre key that matches no active leaf of the hierarchy (any
+    company), with row and day counts: spend no report can attribute. Summed before the join.
     """
     config = config or JobConfig()
     rows = ledger.year_expenses(_ledger(spark, base_dir), config).withColumn(
         "cc", last_chars(F.col("mgmt_code"), config.cc_key_length)
     )
-    codes = read_table(spark, base_dir, "cost_centers").select(F.col("code").alias("cc")).distinct()
-    return (
-        rows.join(codes, "cc", "left_anti")
-        .groupBy("cc")
-        .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.countDistinct("entry_date").alias("days"),
-            money_sum_or_zero(F.col("amount")).alias("amount"),
-        )
+    leaves = active_leaves(read_table(spark, base_dir, "cost_centers"), config).select(F.col("code").alias("cc"))
+    per_key = rows.groupBy("cc").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.countDistinct("entry_date").alias("days"),
+        money_sum_or_zero(F.col("amount")).alias("amount"),
     )
+    return per_key.join(leaves, "cc", "left_anti")

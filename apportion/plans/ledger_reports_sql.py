@@ -99,5 +99,6 @@ ORPHAN_SPEND_SQL = f"""
 SELECT right(mgmt_code, 16) AS cc, COUNT(*) AS rows, COUNT(DISTINCT entry_day) AS days,
        CAST(COALESCE(SUM(amount), 0) AS DECIMAL(18,2)) AS amount
 FROM ({EXPENSE_ROWS}) e
-WHERE right(mgmt_code, 16) IS NULL OR right(mgmt_code, 16) NOT IN (SELECT code FROM cost_centers)
+WHERE right(mgmt_code, 16) IS NULL OR right(mgmt_code, 16) NOT IN (
+    SELECT code FROM cost_centers WHERE length(rtrim(code, ' ')) = 16 AND lower(rtrim(active, ' ')) = 't')
 GROUP BY 1"""

@@ -1,9 +1,9 @@
 """Table and report sinks.
 
-A sink never writes an empty result: the previous output stays as it was.
-Replacing writes go through Spark's commit protocol, so readers see the old
-or the new files, never a mix; partitioned replaces touch only the partitions
-present in the new data (dynamic partition overwrite).
+A sink never writes an empty result: the previous output stays as it was. Partitioned
+replaces touch only the partitions present in the new data (dynamic partition overwrite);
+``replace_partition`` replaces one partition even by nothing. Spark removes the old files of an
+unpartitioned table before it writes, so readers of such a table should wait for the job.
 """
 
 from __future__ import annotations
@@ -36,6 +36,12 @@ def replace_table(
     return True
 
 
+def replace_partition(df: DataFrame, path: str, column: str, value: int) -> None:
+    """Replace one partition of the table at ``path`` with all of ``df``, even by nothing: rows of
+    an earlier run never stay because this one has none."""
+    df.drop(column).write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(child(path, f"{column}={value}"))
+
+
 def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     writer = df.write.mode("append").format("parquet")
     if partition_by:
@@ -43,17 +49,26 @@ def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None
     writer.save(path)
 
 
+# Blanks at the ends of a text and line breaks inside it are part of the text.
+CSV = {"header": True, "escape": '"', "multiLine": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def write_report_csv(df: DataFrame, path: str) -> bool:
     """Write a report as CSV with a header row of its column names, in column order,
     replacing a previous export. Nothing is written for an empty report."""
     if df.isEmpty():
         return False
-    df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    df.write.mode("overwrite").options(**CSV).csv(path)
     return True
 
 
 def read_report_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).option("header", True).option("escape", '"').csv(path)
+    return spark.read.schema(schema).options(**CSV).csv(path)
+
+
+def read_written(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The table at ``path`` read with ``schema``; an empty frame when nothing was ever written."""
+    return spark.read.schema(schema).parquet(path) if table_exists(spark, path) else spark.createDataFrame([], schema)
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -64,5 +79,11 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory())
+
+
 def child(path: str, *parts: str) -> str:
     return os.path.join(path, *parts)

@@ -21,8 +21,8 @@ from apportion.functions.numeric import money_sum_or_zero
 from apportion.operators import ledger
 from apportion.operators.validation import LEDGER_COLUMNS, REJECT_COLUMNS, rejected_rows, valid_rows, with_checks
 from apportion.session import run_folder
-from apportion.sinks.tables import child, table_exists
-from apportion.sources.tables import LEDGER_ENTRIES
+from apportion.sinks.tables import child, is_folder, table_exists
+from apportion.sources.tables import LEDGER_ENTRIES, table_path
 
 
 def extract_stream(
@@ -119,7 +119,10 @@ def ingest_stream(rows: DataFrame, out_dir: str, config: JobConfig | None = None
 
 
 def _source(spark: SparkSession, base_dir: str) -> DataFrame:
-    return extract_stream(spark, base_dir, "ledger_entries.parquet")
+    """The ledger table as a stream, whether it is one file or a folder of part files."""
+    path = table_path(base_dir, "ledger_entries")
+    # A stream reads folders, so a single file is picked out of the folder that holds it.
+    return extract_stream(spark, path) if is_folder(spark, path) else extract_stream(spark, base_dir, "ledger_entries.parquet")
 
 
 def ledger_spend_stream(spark: SparkSession, base_dir: str, config: JobConfig | None = None, out_dir: str | None = None) -> DataFrame:

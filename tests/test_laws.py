@@ -71,7 +71,9 @@ def test_repartitioned_inputs_give_same_report(spark, base, tmp_path):
 
 
 def test_plan_has_no_python_udf_or_cartesian_product(spark, base):
-    plan = A.monthly_report(spark, base)._jdf.queryExecution().executedPlan().toString()
+    report = A.monthly_report(spark, base)
+    report.collect()  # joins are chosen from measured sizes while the plan runs
+    plan = report._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin", "SortMergeJoin"):
         assert bad not in plan
     assert "PushedFilters: [IsNotNull(entity_id), IsNotNull(period), EqualTo(entity_id,26)" in plan
