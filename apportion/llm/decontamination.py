@@ -84,16 +84,31 @@ class PassageIndex:
         item = self.item[posting]
         step = np.maximum(self.budget[item], 1)
         # Bands are two steps wide and start at every step: a hit counts for two of them.
-        band = (np.repeat(at, times) - self.offset[posting]) // step + (1 << 31)
-        key = (item.astype(np.int64) << 34) + band
-        cells, hits = np.unique(key, return_counts=True)
-        both = np.union1d(cells, cells - 1)
-        total = np.zeros(len(both), np.int64)
-        total[np.searchsorted(both, cells)] += hits
-        total[np.searchsorted(both, cells - 1)] += hits
-        found = both[total >= self.bound[both >> 34]] if len(both) else both
+        offset = self.offset[posting]
+        key = (item << 34) + (np.repeat(at, times) - offset) // step + (1 << 31)
+        found = self._full(*np.unique(key, return_counts=True))
+        if len(found):
+            # In repetitive texts one q-gram of the passage hits many times; now each counts once.
+            cells = np.union1d(found, found + 1)
+            cell = np.minimum(np.searchsorted(cells, key), len(cells) - 1)
+            near = cells[cell] == key
+            once = np.unique((cell[near] << 32) + offset[near]) >> 32
+            used, hits = np.unique(once, return_counts=True)
+            found = self._full(cells[used], hits)
         return found >> 34, (found & ((1 << 34) - 1)) - (1 << 31)
 
+    def _full(self, cells: np.ndarray, hits: np.ndarray) -> np.ndarray:
+        """Bands, each of a cell and the next one, with as many hits as the passage's bound."""
+        strong = cells[2 * hits >= self.bound[cells >> 34]]  # one of the two cells has half the hits
+        if not len(strong):
+            return strong
+        bands = np.union1d(strong, strong - 1)
+        total = np.zeros(len(bands), np.int64)
+        for cell in (bands, bands + 1):
+            at = np.minimum(np.searchsorted(cells, cell), len(cells) - 1)
+            total += np.where(cells[at] == cell, hits[at], 0)
+        return bands[total >= self.bound[bands >> 34]]
+
     def edits(self, item: int, band: int, codes: np.ndarray) -> tuple[int, int]:
         """Fewest edits that turn the passage into a stretch of ``codes`` near the band, and its start."""
         passage, k = self.items[item][1], max(int(self.budget[item]), 1)
@@ -114,6 +129,8 @@ class PassageIndex:
         codes, places = fold_text(text)
         best: dict[int, tuple[int, int]] = {}
         for item, band in zip(*self.bands(codes)):
+            if best.get(int(item), (1, 0))[0] == 0:  # no other band can be closer
+                continue
             edits, start = self.edits(int(item), int(band), codes)
             if edits <= self.budget[item]:
                 best[int(item)] = min(best.get(int(item), (edits, start)), (edits, start))
