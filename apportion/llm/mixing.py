@@ -96,6 +96,6 @@ def mix_to_targets(
         rate = F.greatest(F.lit(0.0), rate + moved)
     rate = F.when(tokens > 0, rate).otherwise(1.0)
     chance = F.pmod(F.xxhash64("kept"), F.lit(1_000_000)) / 1_000_000
-    copies = F.floor(rate + chance).cast("long")
+    copies = F.floor(F.round(rate, 3) + chance).cast("long")
     return table.select("kept.*", F.col("tokens").cast("long").alias("mix_tokens"), F.col("p").alias("mix_posterior"),
                         rate.alias("mix_rate"), copies.alias("mix_copies"))
