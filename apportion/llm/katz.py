@@ -5,7 +5,8 @@ space and their counts. The ``MODELLED`` most frequent training words are predic
 word before them; all other words share one class, and a word's own count decides its share of
 the class. Pair counts get Good-Turing discounts, and each history's backoff weight is what
 makes its distribution sum to one. To score, every document's pairs and rare words are sent to
-the part that holds their counts, and only sums per document come back.
+the part that holds their counts, and only sums per document come back. The few pairs that make up
+much of any text are scored where the document is read, so no part gets more than its share.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ RARE, START = 0, 65_535
 END = b"\n"  # no word is blank, so this can stand for the end of a text
 FLUSH_TOKENS = 2_000_000
 TOKENS_PER_PART = 4_000_000
+FREQUENT_PAIRS = 1 << 18  # pairs with at least this fraction of all tokens are known to every task
 KEPT_COUNT = 5  # Good-Turing leaves counts above this as they are
 HASHED = 1 << 63
 PACKED = "part int, keys binary, counts binary"
@@ -48,8 +50,8 @@ def _by_part(keys: np.ndarray, parts: int) -> Iterator[tuple[int, np.ndarray]]:
     """(part, positions of its keys in ascending order of the keys)."""
     part = _part(keys, parts)
     order = np.lexsort((keys, part))
-    edges = np.searchsorted(part[order], np.arange(parts + 1, dtype=np.uint64))
-    return ((p, order[edges[p] : edges[p + 1]]) for p in range(parts) if edges[p + 1] > edges[p])
+    used, starts = np.unique(part[order], return_index=True)
+    return zip(used.tolist(), np.split(order, starts[1:]))
 
 
 def _token_batches(batches: Iterable[pa.RecordBatch], lookup) -> Iterator[tuple[np.ndarray, np.ndarray, list]]:
@@ -113,6 +115,8 @@ class KatzModel:
     history: np.ndarray  # tokens after each id, plus what an undiscounted history sets aside
     backoff: np.ndarray
     discount: np.ndarray  # by count, up to KEPT_COUNT
+    frequent: np.ndarray  # keys of the most frequent pairs, sorted
+    frequent_scores: np.ndarray  # and their log10 probabilities
 
     def id_of(self, word: bytes) -> int:
         value = np.uint64(_hash(word))
@@ -134,8 +138,14 @@ def good_turing(times: np.ndarray) -> np.ndarray:
     return np.where((result > 0) & (result < 1), result, fallback)
 
 
-def fit_katz(spark: SparkSession, documents: DataFrame, tokens_per_part: int = TOKENS_PER_PART) -> KatzModel:
-    """Count every text of ``documents`` (null: only its end) and derive the model."""
+def fit_katz(
+    spark: SparkSession, documents: DataFrame, tokens_per_part: int = TOKENS_PER_PART, frequent_pairs: int = FREQUENT_PAIRS,
+) -> KatzModel:
+    """Count every text of ``documents`` (null: only its end) and derive the model.
+
+    Pairs that hold at least one in ``frequent_pairs`` tokens, of which there are at most as many,
+    become part of the model itself.
+    """
     folder = run_folder(spark, "katz")
     texts = documents.select("text")
     characters = texts.agg(F.sum(F.length("text"))).first()[0] or 0
@@ -166,7 +176,7 @@ def fit_katz(spark: SparkSession, documents: DataFrame, tokens_per_part: int = T
     order = np.argsort(hashes)
     unigram = (counts + (np.arange(START + 1) == RARE)) / (tokens + 1)
     empty = np.zeros(0)
-    model = KatzModel(words, words, parts, tokens, types, hashes[order], order + 1, counts, unigram, empty, empty, empty)
+    model = KatzModel(words, words, parts, tokens, types, hashes[order], order + 1, counts, unigram, *[empty] * 5)
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, lengths, _ in _token_batches(batches, _Cache(model_ids.id_of).__getitem__):
@@ -188,8 +198,7 @@ def fit_katz(spark: SparkSession, documents: DataFrame, tokens_per_part: int = T
     def histories(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, n in _unpacked(batches, np.uint32):
             before, word = keys >> 16, keys & 0xFFFF
-            kept = n * np.where(n <= KEPT_COUNT, discount[np.minimum(n, KEPT_COUNT)], 1.0)
-            sums = [np.bincount(before, weights=x) for x in (n, kept, unigram[word])]
+            sums = [np.bincount(before, weights=x) for x in (n, _discounted(n, discount), unigram[word])]
             used = np.flatnonzero(sums[0])
             yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(s[used]) for s in sums)], names=["h", "n", "kept", "seen"])
 
@@ -199,7 +208,20 @@ def fit_katz(spark: SparkSession, documents: DataFrame, tokens_per_part: int = T
     history = sums[0] + (sums[0] - sums[1] < 1e-6)  # one occurrence is set aside where no discount left any
     left = np.maximum(1 - sums[2], 1e-12)
     backoff = np.where(sums[0] > 0, (1 - sums[1] / history) / left, 1.0)
-    return KatzModel(words, pairs, parts, tokens, types, model.hashes, model.ids, counts, unigram, history, backoff, discount)
+
+    def often(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, n in _unpacked(batches, np.uint32):
+            most = n * frequent_pairs >= tokens
+            yield pa.RecordBatch.from_arrays([pa.array(keys[most].astype(np.int64)), pa.array(n[most])], names=["pair", "n"])
+
+    found = pairs.mapInArrow(often, "pair long, n long").toArrow().sort_by("pair")
+    frequent, n = found["pair"].to_numpy().astype(np.uint32), found["n"].to_numpy()
+    scores = np.log10(_discounted(n, discount) / history[frequent >> 16])
+    return KatzModel(words, pairs, parts, tokens, types, model.hashes, model.ids, counts, unigram, history, backoff, discount, frequent, scores)
+
+
+def _discounted(n: np.ndarray, discount: np.ndarray) -> np.ndarray:
+    return n * np.where(n <= KEPT_COUNT, discount[np.minimum(n, KEPT_COUNT)], 1.0)
 
 
 class _Ids:
@@ -231,19 +253,21 @@ def _unpacked(batches: Iterable[pa.RecordBatch], dtype: type) -> Iterator[tuple[
             yield np.frombuffer(keys, dtype), np.frombuffer(counts, np.int64)
 
 
-def _found(keys: np.ndarray, table: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Count of each key, 0 where the table lacks it."""
+def _places(keys: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Place of each key in the sorted table, -1 where the table lacks it."""
     if not len(table):
-        return np.zeros(len(keys), np.int64)
+        return np.full(len(keys), -1)
     at = np.minimum(np.searchsorted(table, keys), len(table) - 1)
-    return np.where(table[at] == keys, counts[at], 0)
+    return np.where(table[at] == keys, at, -1)
 
 
-def _sums(places: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
-    return np.bincount(places, values, size).astype(np.float64)
+def _found(keys: np.ndarray, table: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Count of each key, 0 where the table lacks it."""
+    at = _places(keys, table)
+    return np.where(at >= 0, counts[at], 0) if len(table) else np.zeros(len(keys), np.int64)
 
 
-DOCUMENTS = "ids array<long>, n_tokens array<long>, n_known array<long>, base array<double>"
+DOCUMENTS = "ids array<long>, n_tokens array<long>, n_known array<long>, base array<double>, own array<double>"
 
 
 def score_documents(documents: DataFrame, model: KatzModel) -> DataFrame:
@@ -252,13 +276,14 @@ def score_documents(documents: DataFrame, model: KatzModel) -> DataFrame:
     ``base_score`` is the text's log10 probability with add-one smoothed single words, ``score`` that of
     the Katz model. A null text has only its end. Repeated rows get a row each.
 
-    Documents are taken in groups of about FLUSH_TOKENS tokens. Each part of the tables gets a
-    group's pairs and rare words and returns one vector of sums over the group's documents. A group
+    Documents are taken in groups of about FLUSH_TOKENS tokens. Each part of the tables gets those of a
+    group's pairs and rare words that it counts, and returns sums for the documents that have any. A group
     is named by its place in the input, so ``documents`` should come from files, which a task that runs
     again reads in the same order.
     """
     parts, small = model.parts, _Ids(model)
     counts, unigram, history, backoff, discount = model.counts, model.unigram, model.history, model.backoff, model.discount
+    frequent, frequent_scores = model.frequent, model.frequent_scores
     rare_total = counts[RARE] + model.types - np.count_nonzero(counts[1:]) + 1
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -274,23 +299,25 @@ def score_documents(documents: DataFrame, model: KatzModel) -> DataFrame:
             text = np.repeat(np.arange(len(lengths)), lengths).astype(np.uint32)
             known = np.add.reduceat((~rare).astype(np.int64), starts)
             base = np.add.reduceat(np.where(rare, 0.0, np.log10(counts[ids] + 1)), starts)
-            whole = [[batch.column("doc_id")[row].as_py() for batch, row in rows], lengths, known, base]
             pairs, words = _pairs(ids, lengths), values[rare]
+            place = _places(pairs, frequent)
+            own = np.add.reduceat(np.where(place >= 0, frequent_scores[place], 0.0) if len(frequent) else np.zeros(len(pairs)), starts)
+            whole = [[batch.column("doc_id")[row].as_py() for batch, row in rows], lengths, known, base, own]
+            pairs, pair_texts, word_texts = pairs[place < 0], text[place < 0], text[rare]
             by_pair, by_word = dict(_by_part(pairs, parts)), dict(_by_part(words, parts))
             none = np.zeros(0, np.int64)
-            for p in range(parts):
+            for p in sorted({number % parts, *by_pair, *by_word}):
                 a, b = by_pair.get(p, none), by_word.get(p, none)
-                arrays = [pa.array([x.tobytes()]) for x in (pairs[a], text[a], words[b], text[rare][b])]
+                arrays = [pa.array([x.tobytes()]) for x in (pairs[a], pair_texts[a], words[b], word_texts[b])]
                 # One part also takes along what is known of the documents themselves.
                 lists = [pa.array([x if p == number % parts else None], kind) for x, kind in zip(whole, kinds)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([p], pa.int32()), pa.array([first + number]), pa.array([len(rows)]), *arrays, *lists], names=names)
+                yield pa.RecordBatch.from_arrays([pa.array([p], pa.int32()), pa.array([first + number]), *arrays, *lists], names=names)
 
-    names = ["part", "batch", "size", "pairs", "pair_texts", "words", "word_texts", "ids", "n_tokens", "n_known", "base"]
-    kinds = [pa.list_(pa.int64())] * 3 + [pa.list_(pa.float64())]
+    names = ["part", "batch", "pairs", "pair_texts", "words", "word_texts", "ids", "n_tokens", "n_known", "base", "own"]
+    kinds = [pa.list_(pa.int64())] * 3 + [pa.list_(pa.float64())] * 2
 
     def evaluate(posts: pa.Table, tables: pa.Table) -> pa.Table:
-        """Per posted group, the sums over one part's pairs and rare words for each of its documents."""
+        """Per posted group, the sums over one part's pairs and rare words for each document that has any."""
         pair_keys = pair_counts = word_keys = word_counts = np.zeros(0, np.uint64)
         for kind, keys, n in zip(*(tables[c].to_pylist() for c in ("kind", "keys", "counts"))):
             if kind == "pairs":
@@ -298,33 +325,37 @@ def score_documents(documents: DataFrame, model: KatzModel) -> DataFrame:
             else:
                 word_keys, word_counts = np.frombuffer(keys, np.uint64), np.frombuffer(n, np.int64)
         sums = []
-        for post in posts.select(names[2:7]).to_batches(max_chunksize=1):
-            size, *packed = (column[0].as_py() for column in post.columns)
-            keys, text = np.frombuffer(packed[0], np.uint32), np.frombuffer(packed[1], np.uint32)
-            n, before, word = _found(keys, pair_keys, pair_counts), keys >> 16, keys & 0xFFFF
-            seen = n * np.where(n <= KEPT_COUNT, discount[np.minimum(n, KEPT_COUNT)], 1.0) / np.maximum(history[before], 1)
-            chance = np.where(n > 0, seen, np.maximum(backoff[before] * unigram[word], 1e-300))
-            score = _sums(text, np.log10(chance), size)
-            keys, text = np.frombuffer(packed[2], np.uint64), np.frombuffer(packed[3], np.uint32)
-            n = _found(keys, word_keys, word_counts)
-            score += _sums(text, np.log10((n + 1) / rare_total), size)
-            sums.append([x.tobytes() for x in (_sums(text, n > 0, size), _sums(text, np.log10(n + 1.0), size), score)])
-        columns = [pa.array([s[i] for s in sums], pa.binary()) for i in range(3)]
-        return pa.table([posts["batch"], *columns, *(posts[n] for n in names[7:])], names=["batch", "known_sum", "base_sum", "score_sum", *names[7:]])
+        for post in posts.select(names[2:6]).to_batches(max_chunksize=1):
+            pairs, pair_texts, words, word_texts = (np.frombuffer(column[0].as_py(), kind) for column, kind in zip(
+                post.columns, (np.uint32, np.uint32, np.uint64, np.uint32)))
+            n, before = _found(pairs, pair_keys, pair_counts), pairs >> 16
+            seen = _discounted(n, discount) / np.maximum(history[before], 1)
+            chance = np.where(n > 0, seen, np.maximum(backoff[before] * unigram[pairs & 0xFFFF], 1e-300))
+            n = _found(words, word_keys, word_counts)
+            texts, place = np.unique(np.concatenate([pair_texts, word_texts]), return_inverse=True)
+            of_words = place[len(pairs) :]
+            score = np.bincount(place, np.concatenate([np.log10(chance), np.log10((n + 1) / rare_total)]), len(texts))
+            found = (np.bincount(of_words, x, len(texts)) for x in (n > 0, np.log10(n + 1.0)))
+            sums.append([texts.tobytes(), *(x.astype(np.float64).tobytes() for x in (*found, score))])
+        columns = [pa.array([s[i] for s in sums], pa.binary()) for i in range(4)]
+        return pa.table([posts["batch"], *columns, *(posts[n] for n in names[6:])], names=["batch", "texts", "known_sum", "base_sum", "score_sum", *names[6:]])
 
     def total(table: pa.Table) -> pa.Table:
         """The documents of one group with the sums of all parts."""
-        known, base, score = (sum(np.frombuffer(x, np.float64) for x in table[c].to_pylist()) for c in ("known_sum", "base_sum", "score_sum"))
-        own = table.filter(pc.is_valid(table["ids"])).select(names[7:]).to_batches()[0]
-        ids, lengths, frequent, rest = (column[0].values for column in own.columns)
-        return pa.table({"doc_id": ids, "n_tokens": lengths, "n_known": frequent.to_numpy() + known.astype(np.int64),
-                         "base_score": rest.to_numpy() + base, "score": score})
+        whole = table.filter(pc.is_valid(table["ids"])).select(names[6:]).to_batches()[0]
+        ids, lengths, *start = (column[0].values for column in whole.columns)
+        known, base, score = (column.to_numpy().astype(np.float64) for column in start)
+        for texts, *found in zip(*(table[c].to_pylist() for c in ("texts", "known_sum", "base_sum", "score_sum"))):
+            at = np.frombuffer(texts, np.uint32)
+            for result, part in zip((known, base, score), found):
+                result[at] += np.frombuffer(part, np.float64)
+        return pa.table({"doc_id": ids, "n_tokens": lengths, "n_known": known.astype(np.int64), "base_score": base, "score": score})
 
     tables = model.words.withColumn("kind", F.lit("words")).union(model.pairs.withColumn("kind", F.lit("pairs")))
     posted = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        post, f"part int, batch long, size long, pairs binary, pair_texts binary, words binary, word_texts binary, {DOCUMENTS}")
+        post, f"part int, batch long, pairs binary, pair_texts binary, words binary, word_texts binary, {DOCUMENTS}")
     summed = posted.groupBy("part").cogroup(tables.groupBy("part")).applyInArrow(
-        evaluate, f"batch long, known_sum binary, base_sum binary, score_sum binary, {DOCUMENTS}")
+        evaluate, f"batch long, texts binary, known_sum binary, base_sum binary, score_sum binary, {DOCUMENTS}")
     scored = summed.groupBy("batch").applyInArrow(total, "doc_id long, n_tokens long, n_known long, base_score double, score double")
     tokens = F.lit(model.tokens).cast("long").alias("train_tokens")
     base = F.col("base_score") - F.col("n_tokens") * float(np.log10(model.tokens + model.types + 1))
