@@ -70,6 +70,14 @@ CARRIER_OVERRIDES = T.StructType(
     ]
 )
 
+RULE_VERSIONS = T.StructType(
+    [
+        T.StructField("valid_from", T.DateType()),
+        T.StructField("project", T.StringType()),
+        T.StructField("rule", T.StringType()),
+    ]
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "cube_fact": CUBE_FACT,
     "ledger_entries": LEDGER_ENTRIES,
@@ -103,3 +111,8 @@ class Inputs:
 
 def load_inputs(spark: SparkSession, base_dir: str) -> Inputs:
     return Inputs(**{name: read_table(spark, base_dir, name) for name in SCHEMAS})
+
+
+def read_rule_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rule tables delivered over time; the monthly job itself does not need them."""
+    return spark.read.schema(RULE_VERSIONS).parquet(table_path(base_dir, "rule_versions"))

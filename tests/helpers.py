@@ -24,7 +24,8 @@ def data_dir(name: str) -> str:
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
+    optional = [t for t in ("rule_versions",) if os.path.exists(f"{os.path.join(base_dir, t)}.parquet")]
+    for t in (*TABLES, *optional):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(base_dir, t)}.parquet')")
     return con
 
