@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 
 from apportion.plans import cube_reports as C
 from apportion.plans import hierarchy_reports as H
 from apportion.plans import ledger_reports as L
+from apportion.session import run_folder
 from apportion.sources.catalog import describe, load_datasets
 from apportion.sources.connections import CatalogConnection, run_sql
+from apportion.sources.stored_queries import StoredQuery, import_stored
 
 # Datasets the monthly job loads, by name.
 DATASETS = {
@@ -20,6 +24,9 @@ DATASETS = {
     "ledger_expenses": L.ledger_expenses,
 }
 
+# Datasets kept as SQL texts beside this module.
+STORED = {"ledger": StoredQuery("lake", Path(__file__).with_name("ledger_expenses.sql"), "entry_date", "2025-01-01", "2026-01-01")}
+
 DEFAULT_REQUEST = "revenue_budget, Leaf_Cost_Centers ,LEDGER_EXPENSES"
 
 # Active leaf cost centres with their hierarchy labels, as a whole SQL text.
@@ -41,3 +48,7 @@ def sql_source(spark: SparkSession, base_dir: str, sql: str = LEAF_COST_CENTERS_
     """Run a whole SQL text on a named connection; ``lake`` is the folder's tables as views."""
     return run_sql(spark, {"lake": CatalogConnection(base_dir)}, connection, sql)
 
+
+def stored_query_import(spark: SparkSession, base_dir: str, name: str = "ledger", path: str | None = None) -> DataFrame:
+    """Import a dataset by the name of its stored SQL text into a table and return the table."""
+    return import_stored(spark, {"lake": CatalogConnection(base_dir)}, STORED, name, path or run_folder(spark, f"import-{name}"))

@@ -3,8 +3,8 @@
 Two kinds of connection exist:
 
 * ``JdbcConnection``: an external database reached through Spark's JDBC source.
-  A whole query is pushed to the database (``query`` option); a table can be read
-  in parallel by splitting a numeric column into ranges (``partitionColumn``).
+  A whole query is pushed to the database (``query`` option); a table or the result of
+  a query can be read in parallel by splitting a column into ranges (``partitionColumn``).
 * ``CatalogConnection``: tables registered as temporary views in the Spark session,
   queried with Spark SQL, so the text is planned by Catalyst like any DataFrame.
 
@@ -34,7 +34,7 @@ class JdbcConnection:
         return reader.option("query", sql).load()
 
     def read_partitioned(
-        self, spark: SparkSession, table: str, column: str, lower: int, upper: int, partitions: int
+        self, spark: SparkSession, table: str, column: str, lower: str | int, upper: str | int, partitions: int
     ) -> DataFrame:
         """Parallel read of a whole table: ``partitions`` range queries over ``column``."""
         reader = spark.read.format("jdbc").option("url", self.url).option("fetchsize", self.fetch_size)
@@ -49,6 +49,10 @@ class JdbcConnection:
             .load()
         )
 
+    def run_in_parts(self, spark: SparkSession, sql: str, column: str, lower: str | int, upper: str | int, parts: int) -> DataFrame:
+        """The whole result of ``sql``, read as ``parts`` range queries over one of its columns."""
+        return self.read_partitioned(spark, f"({sql}\n) stored", column, lower, upper, parts)
+
 
 @dataclass(frozen=True)
 class CatalogConnection:
@@ -62,6 +66,10 @@ class CatalogConnection:
             read_table(spark, self.base_dir, name).createOrReplaceTempView(name)
         return spark.sql(sql)
 
+    def run_in_parts(self, spark: SparkSession, sql: str, column: str, lower: str | int, upper: str | int, parts: int) -> DataFrame:
+        """The whole result of ``sql`` in up to ``parts`` ranges of one of its columns; Spark finds their bounds."""
+        return self.run(spark, sql).repartitionByRange(parts, column)
+
 
 Connection = JdbcConnection | CatalogConnection
 

@@ -3,7 +3,10 @@
 No database is started: a stand-in reader records the options it is given.
 """
 
-from apportion.sources.connections import JdbcConnection, run_sql
+from apportion.sources.connections import CatalogConnection, JdbcConnection, run_sql
+from apportion.sources.stored_queries import StoredQuery, import_stored
+
+from .helpers import data_dir
 
 
 class _Reader:
@@ -47,3 +50,19 @@ def test_partitioned_table_read():
     JdbcConnection("jdbc:postgresql://db.example/finance").read_partitioned(fake, "ledger", "entry_id", 1, 1000, 8)
     assert fake.log["dbtable"] == "ledger" and fake.log["partitionColumn"] == "entry_id"
     assert (fake.log["lowerBound"], fake.log["upperBound"], fake.log["numPartitions"]) == (1, 1000, 8)
+
+
+def test_a_whole_text_is_read_in_parts():
+    fake = _Session()
+    JdbcConnection("jdbc:postgresql://db.example/finance").run_in_parts(fake, "SELECT d FROM t -- all", "d", "2025-01-01", "2026-01-01", 4)
+    assert fake.log["dbtable"] == "(SELECT d FROM t -- all\n) stored" and fake.log["numPartitions"] == 4
+
+
+def test_a_changed_file_changes_the_import_and_parts_do_not(spark, tmp_path):
+    lake, text = {"lake": CatalogConnection(data_dir("odd"))}, tmp_path / "rules.sql"
+    seen = []
+    for sql, parts in (("SELECT project, rule FROM project_rules;", 1), ("SELECT project, rule FROM project_rules", 7), ("SELECT 'São' AS project", 3)):
+        text.write_text(sql, encoding="utf-8")
+        queries = {"rules": StoredQuery("lake", text, "project", "a", "b", parts)}
+        seen.append(sorted(map(str, import_stored(spark, lake, queries, " Rules ", str(tmp_path / "table")).collect())))
+    assert seen[0] == seen[1] and len(seen[0]) > 1 and seen[2] == ["Row(project='São')"]
