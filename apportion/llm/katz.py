@@ -30,6 +30,7 @@ MODELLED = 65_534  # ids 1 to 65,534
 RARE, START = 0, 65_535
 END = b"\n"  # no word is blank, so this can stand for the end of a text
 FLUSH_TOKENS = 2_000_000
+SCORED_TOKENS = 1_000_000  # in a group of documents; smaller groups take less memory
 TOKENS_PER_PART = 4_000_000
 FREQUENT_PAIRS = 1 << 18  # pairs with at least this fraction of all tokens are known to every task
 KEPT_COUNT = 5  # Good-Turing leaves counts above this as they are
@@ -54,8 +55,8 @@ def _by_part(keys: np.ndarray, parts: int) -> Iterator[tuple[int, np.ndarray]]:
     return zip(used.tolist(), np.split(order, starts[1:]))
 
 
-def _token_batches(batches: Iterable[pa.RecordBatch], lookup) -> Iterator[tuple[np.ndarray, np.ndarray, list]]:
-    """(value of each token, tokens per text, (batch, row) of each text), about FLUSH_TOKENS at a time."""
+def _token_batches(batches: Iterable[pa.RecordBatch], lookup, most: int = FLUSH_TOKENS) -> Iterator[tuple[np.ndarray, np.ndarray, list]]:
+    """(value of each token, tokens per text, (batch, row) of each text), about ``most`` tokens at a time."""
     values, lengths, rows, total = [], [], [], 0
     for batch in batches:
         for row, text in enumerate(texts_of(batch.column("text"))):
@@ -65,7 +66,7 @@ def _token_batches(batches: Iterable[pa.RecordBatch], lookup) -> Iterator[tuple[
             lengths.append(len(words))
             rows.append((batch, row))
             total += len(words)
-            if total >= FLUSH_TOKENS:
+            if total >= most:
                 yield np.concatenate(values), np.array(lengths), rows
                 values, lengths, rows, total = [], [], [], 0
     if rows:
@@ -276,7 +277,7 @@ def score_documents(documents: DataFrame, model: KatzModel) -> DataFrame:
     ``base_score`` is the text's log10 probability with add-one smoothed single words, ``score`` that of
     the Katz model. A null text has only its end. Repeated rows get a row each.
 
-    Documents are taken in groups of about FLUSH_TOKENS tokens. Each part of the tables gets those of a
+    Documents are taken in groups of about SCORED_TOKENS tokens. Each part of the tables gets those of a
     group's pairs and rare words that it counts, and returns sums for the documents that have any. A group
     is named by its place in the input, so ``documents`` should come from files, which a task that runs
     again reads in the same order.
@@ -293,7 +294,7 @@ def score_documents(documents: DataFrame, model: KatzModel) -> DataFrame:
             return ids_of[word] or hash_of[word]
 
         first = TaskContext.get().partitionId() << 32
-        for number, (values, lengths, rows) in enumerate(_token_batches(batches, value)):
+        for number, (values, lengths, rows) in enumerate(_token_batches(batches, value, SCORED_TOKENS)):
             rare, starts = values >= HASHED, np.cumsum(lengths) - lengths
             ids = np.where(rare, RARE, values).astype(np.int64)
             text = np.repeat(np.arange(len(lengths)), lengths).astype(np.uint32)
