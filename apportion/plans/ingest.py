@@ -1,19 +1,13 @@
 """Loading ledger extract batches: validated ledger, quarantine and the current ledger.
 
-``ingest_batches`` is restartable by batch. The extract (all batches delivered
-so far) is the source of truth. Valid rows land in a table partitioned by
-accounting month, rejects in a quarantine partitioned by delivery month. A run
-takes the batches not yet recorded as done, finds the partitions they touch,
-and rebuilds exactly those partitions from the whole extract with dynamic
-partition overwrite; the batches are recorded only after that commit. Re-running
-after a stop rebuilds the same partitions with the same rows: nothing is lost
-and nothing is appended twice, and untouched months are never rewritten.
-
-``merge_batches`` upserts batches into a current ledger keyed by entry_id, the
-greatest batch winning; only entries named by the batches are regrouped. Each merge
-writes a new version folder and then moves
-a version to an append-only pointer table, so a stopped merge leaves the previous
-version in force.
+``ingest_batches`` is restartable by batch. A run takes the batches not yet recorded and writes
+their rows to folders of its own: valid rows by accounting month, rejects to a quarantine.
+Recording its batches is the last step and makes the rows count, so a stopped run is simply
+repeated, nothing is appended twice, and a run writes no more than its new batches.
+
+``merge_batches`` upserts batches into a current ledger keyed by entry_id, the greatest batch
+winning; only entries named by the batches are regrouped. The ledger is replaced at once, so a
+stopped merge leaves the previous version in force.
 """
 
 from __future__ import annotations
@@ -25,44 +19,44 @@ from pyspark.sql import types as T
 from apportion.config import JobConfig
 from apportion.operators.validation import LEDGER_COLUMNS, REJECT_COLUMNS, rejected_rows, valid_rows, with_checks
 from apportion.session import run_folder
-from apportion.sinks.tables import append_table, child, read_written, replace_table, table_exists
+from apportion.sinks.tables import append_table, child, new_run, read_runs, read_version, read_written, version_in_force, write_version
 from apportion.sources.tables import LEDGER_ENTRIES, read_table
 
-BATCHES_DONE = T.StructType([T.StructField("batch_id", T.IntegerType())])
-POINTER = T.StructType([T.StructField("version", T.LongType())])
+BATCHES_DONE = T.StructType([T.StructField("batch_id", T.IntegerType()), T.StructField("run", T.StringType())])
 
 
 def ingest_batches(spark: SparkSession, raw: DataFrame, out_dir: str, config: JobConfig | None = None) -> None:
-    """Validate and load every batch of ``raw`` not yet recorded under ``out_dir``."""
+    """Validate and load every batch of ``raw`` not yet recorded under ``out_dir``.
+
+    The batches of this run go to folders of their own and count once the run is recorded.
+    """
     config = config or JobConfig()
-    manifest = child(out_dir, "_batches_done")
-    checked = with_checks(raw, config)
-    valid = valid_rows(checked, config)
-    delivery_month = (F.col("batch_id") / 100).cast("int").alias("delivery_month")
-    rejected = checked.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS, delivery_month)
-    todo = raw
-    if table_exists(spark, manifest):
-        done = spark.read.schema(BATCHES_DONE).parquet(manifest)
-        todo = raw.join(done, "batch_id", "left_anti")
-        touched_months = valid_rows(with_checks(todo, config), config).select("entry_month").distinct()
-        valid = valid.join(touched_months, "entry_month", "left_semi")
-        rejected = rejected.join(todo.select(delivery_month).distinct(), "delivery_month", "left_semi")
-    # Dynamic partition overwrite: an empty frame replaces nothing, so no emptiness pass.
-    replace_table(valid, child(out_dir, "ledger"), ["entry_month"], check_empty=False)
-    replace_table(rejected, child(out_dir, "quarantine"), ["delivery_month"], check_empty=False)
-    append_table(todo.select("batch_id").distinct(), manifest)
+    recorded = child(out_dir, "_batches_done")
+    done = read_written(spark, recorded, BATCHES_DONE).select(F.col("batch_id").alias("done"))
+    todo = raw.join(done, F.col("batch_id").eqNullSafe(F.col("done")), "left_anti")
+    checked = with_checks(todo, config)
+    run = new_run()
+    valid_rows(checked, config).write.partitionBy("entry_month").parquet(child(out_dir, "ledger", run))
+    rejected_rows(checked).write.parquet(child(out_dir, "quarantine", run))
+    batches = todo.select("batch_id", F.lit(run).alias("run")).distinct()
+    append_table(batches.coalesce(1), recorded)
+
+
+def _recorded_rows(spark: SparkSession, out_dir: str, table: str, schema: T.StructType) -> DataFrame:
+    runs = read_written(spark, child(out_dir, "_batches_done"), BATCHES_DONE).select("run").distinct().collect()
+    return read_runs(spark, child(out_dir, table), [r.run for r in runs], schema)
 
 
 def read_ledger(spark: SparkSession, out_dir: str) -> DataFrame:
     """The validated ledger; no rows, with its columns, when every row so far was rejected."""
     empty = valid_rows(with_checks(spark.createDataFrame([], LEDGER_ENTRIES), JobConfig()), JobConfig())
-    return read_written(spark, child(out_dir, "ledger"), empty.schema).select(*LEDGER_COLUMNS)
+    return _recorded_rows(spark, out_dir, "ledger", empty.schema).select(*LEDGER_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
     """Rejected rows with their reason; no rows when every row so far was valid."""
     empty = rejected_rows(with_checks(spark.createDataFrame([], LEDGER_ENTRIES), JobConfig()))
-    return read_written(spark, child(out_dir, "quarantine"), empty.schema).select(*REJECT_COLUMNS)
+    return _recorded_rows(spark, out_dir, "quarantine", empty.schema).select(*REJECT_COLUMNS)
 
 
 def ledger_ingest(spark: SparkSession, base_dir: str, config: JobConfig | None = None, out_dir: str | None = None) -> DataFrame:
@@ -104,22 +98,17 @@ def merge_batches(spark: SparkSession, batches: DataFrame, out_dir: str) -> Data
     by an anti-join and a semi-join on the incoming entry ids, so untouched entries are
     never regrouped. Adaptive execution broadcasts the key set when its measured size allows.
     """
-    pointer = child(out_dir, "_current")
-    version = 0
     incoming = batches.select(*LEDGER_ENTRIES.fieldNames())
-    if table_exists(spark, pointer):
-        version = spark.read.schema(POINTER).parquet(pointer).agg(F.max("version")).first()[0] or 0
-        current = spark.read.schema(LEDGER_ENTRIES).parquet(child(out_dir, f"v{version}"))
+    if version_in_force(spark, out_dir):
+        current = read_version(spark, out_dir, LEDGER_ENTRIES)
         keys = incoming.select("entry_id").distinct()
         untouched = current.join(keys, "entry_id", "left_anti")
         touched = current.join(keys, "entry_id", "left_semi").unionByName(incoming)
         merged = untouched.unionByName(latest_versions(touched).select(*LEDGER_ENTRIES.fieldNames()))
     else:
         merged = latest_versions(incoming)
-    target = child(out_dir, f"v{version + 1}")
-    merged.write.mode("overwrite").parquet(target)
-    spark.createDataFrame([(version + 1,)], POINTER).write.mode("append").parquet(pointer)
-    return spark.read.schema(LEDGER_ENTRIES).parquet(target)
+    write_version(merged, out_dir)
+    return read_version(spark, out_dir, LEDGER_ENTRIES)
 
 
 def ledger_merge(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from apportion.config import DEFAULT_MONTH, JobConfig
 from apportion.functions.codes import code_suffix as last_chars
@@ -14,7 +13,7 @@ from apportion.functions.numeric import money, money_sum_or_zero
 from apportion.functions.text import normalize_text as fold
 from apportion.operators import ledger
 from apportion.operators.hierarchy import active_leaves
-from apportion.sources.tables import LEDGER_ENTRIES, read_table, table_path
+from apportion.sources.tables import read_table, read_wall_clock_ledger
 
 
 def _ledger(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -123,9 +122,7 @@ def monthly_spend_series(spark: SparkSession, base_dir: str, config: JobConfig |
 def late_postings(spark: SparkSession, base_dir: str, config: JobConfig | None = None) -> DataFrame:
     """Per cost centre and month, expense posted on time versus after the month's close."""
     config = config or JobConfig()
-    # Posting times are stored without a zone and compared as such, whatever the session's zone is.
-    fields = [T.StructField(f.name, T.TimestampNTZType() if f.name == "posted_at" else f.dataType) for f in LEDGER_ENTRIES]
-    entries = spark.read.schema(T.StructType(fields)).parquet(table_path(base_dir, "ledger_entries"))
+    entries = read_wall_clock_ledger(spark, base_dir)
     rows = ledger.year_expenses(entries, config).withColumn("cc", last_chars(F.col("mgmt_code"), config.cc_key_length))
     close = F.make_timestamp_ntz(
         F.year(F.add_months(F.col("entry_date"), 1)),

@@ -3,16 +3,21 @@
 A sink never writes an empty result: the previous output stays as it was. Partitioned
 replaces touch only the partitions present in the new data (dynamic partition overwrite);
 ``replace_partition`` replaces one partition even by nothing. Spark removes the old files of an
-unpartitioned table before it writes, so readers of such a table should wait for the job.
+unpartitioned table before it writes, so tables that must outlive a failed write, or are read
+while they are replaced, are kept in versions: ``write_version`` and ``read_version``.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+VERSIONS = T.StructType([T.StructField("version", T.LongType())])
+
 
 def replace_table(
     df: DataFrame,
@@ -42,6 +47,42 @@ def replace_partition(df: DataFrame, path: str, column: str, value: int) -> None
     df.drop(column).write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(child(path, f"{column}={value}"))
 
 
+def version_in_force(spark: SparkSession, path: str) -> int:
+    """Number of the version that readers of the table at ``path`` see; 0 before the first write."""
+    written = read_written(spark, child(path, "_versions"), VERSIONS)
+    return written.agg(F.max("version")).first()[0] or 0
+
+
+def write_version(df: DataFrame, path: str) -> None:
+    """Replace the table at ``path`` at once: readers see the old rows until all new ones are written.
+
+    Versions take turns in two folders, so ``df`` may read the version in force, a stopped write leaves
+    it untouched, and no more than two copies are kept.
+    """
+    spark = df.sparkSession
+    version = version_in_force(spark, path) + 1
+    df.write.mode("overwrite").parquet(child(path, f"turn{version % 2}"))
+    append_table(spark.createDataFrame([(version,)], VERSIONS).coalesce(1), child(path, "_versions"))
+
+
+def read_version(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The version in force of the table at ``path``; no rows before the first write."""
+    version = version_in_force(spark, path)
+    return spark.read.schema(schema).parquet(child(path, f"turn{version % 2}")) if version else spark.createDataFrame([], schema)
+
+
+def new_run() -> str:
+    """Name of a folder for one run's rows, which count once the run is recorded beside the table."""
+    return f"run={uuid.uuid4().hex}"
+
+
+def read_runs(spark: SparkSession, path: str, runs: list[str], schema: T.StructType) -> DataFrame:
+    """Rows of the recorded ``runs`` of the table at ``path``; what a stopped run left behind is not read."""
+    if not runs:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*(child(path, run) for run in runs))
+
+
 def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     writer = df.write.mode("append").format("parquet")
     if partition_by:

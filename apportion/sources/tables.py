@@ -116,3 +116,9 @@ def load_inputs(spark: SparkSession, base_dir: str) -> Inputs:
 def read_rule_versions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rule tables delivered over time; the monthly job itself does not need them."""
     return spark.read.schema(RULE_VERSIONS).parquet(table_path(base_dir, "rule_versions"))
+
+
+def read_wall_clock_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ledger with ``posted_at`` as stored, without a zone, so that a close date means the same in every session."""
+    fields = [T.StructField(f.name, T.TimestampNTZType() if f.name == "posted_at" else f.dataType) for f in LEDGER_ENTRIES]
+    return spark.read.schema(T.StructType(fields)).parquet(table_path(base_dir, "ledger_entries"))

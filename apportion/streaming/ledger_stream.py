@@ -3,7 +3,7 @@
 The source is a folder of extract Parquet files read with the declared schema.
 Every query keeps its progress and state in a checkpoint folder, so a restart
 resumes where it stopped: file sinks commit each micro-batch exactly once, and
-the spend table is rewritten whole from the query's state on every batch.
+the spend and alert tables are replaced at once from the query's state on every batch.
 
 ``run_until_caught_up`` drives a query with ``availableNow``: it processes
 everything present and stops, which is how a scheduled incremental job runs.
@@ -11,19 +11,23 @@ everything present and stops, which is how a scheduled incremental job runs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from apportion.config import JobConfig
+from apportion.config import DEFAULT_MONTH, JobConfig
 from apportion.functions.codes import code_suffix
-from apportion.functions.numeric import money_sum_or_zero
+from apportion.functions.numeric import money, money_sum_or_zero
 from apportion.operators import ledger
 from apportion.operators.validation import LEDGER_COLUMNS, REJECT_COLUMNS, rejected_rows, valid_rows, with_checks
+from apportion.plans.apportionment import plan_for
 from apportion.session import run_folder
-from apportion.sinks.tables import child, is_folder, table_exists
+from apportion.sinks.tables import child, is_folder, read_version, table_exists, write_version
 from apportion.sources.tables import LEDGER_ENTRIES, table_path
 
+SPEND = "cc string, month int, spent decimal(18,2)"
+ALERTS = "project string, project_budget decimal(18,2), first_batch int, spent decimal(18,2)"
+
 
 def extract_stream(
     spark: SparkSession, folder: str, file_glob: str | None = None, files_per_batch: int | None = None
@@ -60,7 +64,7 @@ def spend_stream(rows: DataFrame, out_dir: str, config: JobConfig | None = None)
     target = child(out_dir, "spend")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
+        write_version(batch, target)
 
     return (
         totals.writeStream.outputMode("complete")
@@ -129,7 +133,49 @@ def ledger_spend_stream(spark: SparkSession, base_dir: str, config: JobConfig |
     """Run the spend stream over the extract until caught up and return the result table."""
     out_dir = out_dir or run_folder(spark, "spend-stream")
     run_until_caught_up(spend_stream(_source(spark, base_dir), out_dir, config))
-    return spark.read.parquet(child(out_dir, "spend")).select("cc", "month", "spent")
+    return read_version(spark, child(out_dir, "spend"), SPEND)
+
+
+def overrun_stream(rows: DataFrame, budgets: DataFrame, leaves: DataFrame, out_dir: str, config: JobConfig | None = None) -> StreamingQuery:
+    """Keep the list of projects whose expense has passed their budget, with the batch that did it.
+
+    The state holds one total per cost centre and delivery batch. Each micro-batch works out all alerts
+    again from it, so an earlier batch that arrives late moves an alert back to where it belongs.
+    """
+    config = config or JobConfig()
+    expenses = ledger.year_expenses(rows, config).withColumn("cc", code_suffix(F.col("mgmt_code"), config.cc_key_length))
+    totals = expenses.groupBy("cc", "batch_id").agg(money_sum_or_zero(F.col("amount")).alias("spent"))
+    owners = leaves.select("project", "cc").distinct()
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        by_project = batch.where("batch_id is not null").join(owners, "cc").groupBy("project", "batch_id").agg(F.sum("spent").alias("added"))
+        so_far = by_project.withColumn("spent", F.sum("added").over(Window.partitionBy("project").orderBy("batch_id")))
+        passed = so_far.join(budgets, "project").where("spent > project_budget")
+        alerts = passed.groupBy("project", "project_budget").agg(
+            F.min("batch_id").alias("first_batch"), money(F.min_by("spent", "batch_id")).alias("spent"))
+        write_version(alerts, child(out_dir, "alerts"))
+
+    return (
+        totals.writeStream.outputMode("complete")
+        .option("checkpointLocation", child(out_dir, "_checkpoint_overrun"))
+        .foreachBatch(publish)
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
+def overrun_alerts(
+    spark: SparkSession, base_dir: str, month: int = DEFAULT_MONTH, config: JobConfig | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Run the overrun stream against the month's plan until caught up and return the alerts."""
+    out_dir = out_dir or run_folder(spark, "overrun-stream")
+    plan = plan_for(spark, base_dir, month, config)
+    budgets = plan.project_budget_total.select("project", "project_budget").distinct().persist()
+    try:
+        run_until_caught_up(overrun_stream(_source(spark, base_dir), budgets, plan.leaf_cost_centers, out_dir, config))
+    finally:
+        budgets.unpersist()
+    return read_version(spark, child(out_dir, "alerts"), ALERTS)
 
 
 def ledger_stream_dedup(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,5 +1,6 @@
 """DuckDB SQL that states what the streaming ledger jobs hold once every row has arrived."""
 
+from apportion.plans.apportionment_sql import MONTH_CTES
 from apportion.plans.ingest_sql import LEDGER_INGEST_SQL
 from apportion.plans.ledger_reports_sql import EXPENSE_ROWS
 
@@ -13,3 +14,17 @@ SELECT DISTINCT entry_id, company_id, entry_date, posted_at, batch_id, mgmt_code
 FROM ledger_entries"""
 
 LEDGER_STREAM_INGEST_SQL = LEDGER_INGEST_SQL
+
+OVERRUN_ALERTS_SQL = MONTH_CTES + f""",
+budgets AS (SELECT DISTINCT project, project_budget FROM budgeted),
+owners AS (SELECT DISTINCT project, cc FROM leaves),
+expense AS (
+  SELECT o.project, e.batch_id, SUM(COALESCE(e.amount, 0)) AS added
+  FROM ({EXPENSE_ROWS}) e JOIN owners o ON o.cc = right(e.mgmt_code, 16) GROUP BY ALL),
+alerts AS (
+  SELECT b.project, b.project_budget, x.batch_id AS first_batch,
+    (SELECT SUM(y.added) FROM expense y WHERE y.project = x.project AND y.batch_id <= x.batch_id) AS spent
+  FROM expense x JOIN budgets b ON b.project = x.project)
+SELECT project, project_budget, first_batch, CAST(spent AS DECIMAL(18,2)) AS spent
+FROM alerts WHERE spent > project_budget
+QUALIFY ROW_NUMBER() OVER (PARTITION BY project ORDER BY first_batch) = 1"""

@@ -5,6 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from apportion.plans import ingest as I
+from apportion.sinks.tables import read_version
 from apportion.streaming import ledger_stream as ST
 from apportion.sources.tables import read_table
 
@@ -36,7 +37,7 @@ def test_spend_stream_survives_restart(spark, tmp_path):
     for name in staged[1:]:
         shutil.copytree(tmp_path / "staged" / name, os.path.join(land, name))
     ST.run_until_caught_up(ST.spend_stream(ST.extract_stream(spark, land, "*.parquet", files_per_batch=1), out))
-    got = spark.read.parquet(os.path.join(out, "spend"))
+    got = read_version(spark, os.path.join(out, "spend"), ST.SPEND)
     want = ST.ledger_spend_stream(spark, base)
     assert raw.count() > 0 and _same(got.select("cc", "month", "spent"), want)
 
