@@ -23,7 +23,7 @@ from apportion.session import run_folder
 from .batches import slices, texts_of
 
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|noscript|template|textarea|iframe|svg|title|head)\b.*?(?:</(?P=raw)\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|noscript|template|textarea|iframe|svg|title)\b.*?(?:</(?P=raw)\s*>|\Z)"
     r"""|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:"[^"<]*"|'[^'<]*'|[^>])*?)>|<[!?][^>]*>""",
     re.I | re.S,
 )
@@ -123,9 +123,24 @@ def blocks_of(page: str) -> list[Block]:
                 stack.append((tag, step, mark))
     text.append(html.unescape(page[at:]))
     close_block()
+    _free_wrappers(marks)
     return [block for block, mark in found if not _in_furniture(mark)]
 
 
+def _free_wrappers(marks: list[Marked]) -> None:
+    """Take the mark off elements with most of the text that is in no other furniture.
+
+    Advertisements, comments and the like can be longer than an article, so they only lose their
+    mark where the one heading or article element is inside.
+    """
+    for mark in reversed(marks):  # the inner ones first: what they free counts for the element around them
+        around = mark.around
+        if mark.worth and mark.worth >= MOST * (mark.worth + around.worth) and (mark.layout or mark.heads and not around.heads):
+            mark.furniture = False
+            around.worth += mark.worth
+            around.heads += mark.heads
+
+
 def _in_furniture(mark: Marked | None) -> bool:
     while mark and not mark.furniture:
         mark = mark.around
