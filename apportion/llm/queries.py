@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from apportion.sources.tables import table_path
 
-from . import decontamination, html_extraction, katz, licences, mixing, ngram_ratio, personal_data, quality_attention, simhash_index, token_lengths
+from . import (
+    decontamination, hard_negatives, html_extraction, katz, lexical_search, licences, mixing, ngram_ratio, personal_data,
+    quality_attention, repeated_strings, simhash_index, token_lengths,
+)
 
 # Share of the tokens that each language of the corpus should have in training.
 LANGUAGE_TARGETS = {"en": 0.55, "fr": 0.15, "de": 0.15, "es": 0.15}
@@ -92,3 +95,23 @@ def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
 def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Each line of a document that is a known licence notice."""
     return licences.find_licences(read(spark, folder, "documents"))
+
+
+def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Size and digest of every document without the strings of 100 bytes that start earlier in the corpus."""
+    cut = repeated_strings.without_repeats(spark, read(spark, folder, "documents"), length=100)
+    spans = F.size("removed").cast("long").alias("n_spans")
+    return cut.select("doc_id", "n_bytes", "n_removed", spans, F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    index = lexical_search.build_index(spark, read(spark, folder, "documents"))
+    return lexical_search.search(spark, index, read(spark, folder, "benchmark"), most=10)
+
+
+def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding. A seventh of the labels is shifted by one, as label noise."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = read(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), label.alias("label"), F.col("embedding").alias("vector"))
+    return hard_negatives.mine_hard_negatives(spark, rows, F.col("id") % 100 == 0, scale=256)
