@@ -25,7 +25,7 @@ from apportion.session import run_folder
 from .batches import texts_of
 
 TERM = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
-SHARD_BYTES = 16_000_000  # of text; a longer text is a shard of its own
+SHARD_BYTES = 5_000_000  # of text; a longer text is a shard of its own
 BLOCK = 128  # postings
 QUERIES_AT_ONCE = 2_000
 SHARD = (
