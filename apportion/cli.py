@@ -29,6 +29,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--entity", type=int, default=JobConfig.entity_id)
     parser.add_argument("--year", type=int, default=JobConfig.year)
     parser.add_argument("--rules", default=None, help="CSV file of project rules to use instead of the stored table (monthly, year)")
+    parser.add_argument("--again", type=int, nargs="*", default=[], help="finished months to compute anew (year)")
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
 
@@ -38,7 +39,7 @@ def main(argv: list[str] | None = None) -> None:
         rows = jobs.run_monthly_job(spark, args.input, args.output, args.month, config, rules_csv=args.rules).count()
         print(f"month {args.month}: {rows} report rows written under {args.output}")
     elif args.job == "year":
-        rows = jobs.year_reports(spark, args.input, args.output, config, rules_csv=args.rules).count()
+        rows = jobs.year_reports(spark, args.input, args.output, config, rules_csv=args.rules, again=args.again).count()
         print(f"year {args.year}: {rows} report rows under {args.output}")
     elif args.job.startswith("stream-"):
         rows = ledger_stream.extract_stream(spark, args.input, "*.parquet")

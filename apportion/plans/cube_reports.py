@@ -14,6 +14,7 @@ from apportion.functions.dates import month_abbreviation as month_caption
 from apportion.functions.dates import snapshot_matches
 from apportion.functions.numeric import money, money_sum, money_sum_or_zero, safe_ratio
 from apportion.operators import cube
+from apportion.session import run_folder
 from apportion.sources.tables import read_table
 
 
@@ -117,7 +118,11 @@ def snapshot_month_filter(spark: SparkSession, base_dir: str, month: int = DEFAU
 def month_nonzero_share(
     spark: SparkSession, base_dir: str, month: int = DEFAULT_MONTH, config: JobConfig | None = None
 ) -> DataFrame:
-    """A month's non-zero budgeted revenue lines with each line's percentage of its project."""
+    """A month's non-zero budgeted revenue lines with each line's percentage of its project.
+
+    The project totals are written first. The planner then knows their size when it plans the join, and
+    sends them to the fact lines instead of shuffling those, unless the totals are large themselves.
+    """
     config = config or JobConfig()
     facts = read_table(spark, base_dir, "cube_fact")
     lines = facts.where(
@@ -126,16 +131,18 @@ def month_nonzero_share(
         & F.col("revenue_budget").isNotNull()
         & (F.col("revenue_budget") != 0)
     ).select("fact_id", "project", "revenue_budget")
-    return _share_of_project(lines, "revenue_budget")
+    totals, folder = project_totals(lines, "revenue_budget"), run_folder(spark, "project-totals")
+    totals.write.parquet(folder)
+    return share_of_project(lines, "revenue_budget", spark.read.schema(totals.schema).parquet(folder))
 
 
-def _share_of_project(rows: DataFrame, value: str) -> DataFrame:
-    """pct = 100 x value / project total, via a per-project aggregate joined back.
+def project_totals(rows: DataFrame, value: str) -> DataFrame:
+    """Sum per project, partially computed per task, so a hot project costs no more than any other."""
+    return rows.groupBy(F.col("project").alias("_project")).agg(F.sum(value).alias("_total"))
 
-    The aggregate is partially computed per task, so a hot project costs no more than
-    any other; the join side is one row per project.
-    """
-    totals = rows.groupBy(F.col("project").alias("_project")).agg(F.sum(value).alias("_total"))
+
+def share_of_project(rows: DataFrame, value: str, totals: DataFrame) -> DataFrame:
+    """pct = 100 x value / project total."""
     return rows.join(totals, F.col("project").eqNullSafe(F.col("_project")), "left").select(
         *rows.columns,
         safe_ratio(F.col(value).cast("double") * 100, F.col("_total")).alias("pct"),
@@ -144,7 +151,8 @@ def _share_of_project(rows: DataFrame, value: str) -> DataFrame:
 
 def percent_of_project(spark: SparkSession, base_dir: str, config: JobConfig | None = None) -> DataFrame:
     """Each budgeted revenue cell's percentage of its project's total."""
-    return _share_of_project(revenue_budget(spark, base_dir, config), "revenue_budget")
+    cells = revenue_budget(spark, base_dir, config)
+    return share_of_project(cells, "revenue_budget", project_totals(cells, "revenue_budget"))
 
 
 def revenue_execution(

@@ -24,6 +24,18 @@ def first_close(posted_at: Column, config: JobConfig) -> Column:
     return F.when(month < 1, 1).otherwise(month)
 
 
+def known_versions(entries: DataFrame, config: JobConfig) -> DataFrame:
+    """Every version of every entry with its number of ``copies``, the first month whose close knows it (``since``),
+    the first whose close knows a later one (``until``, missing without one), and whether it is the ``latest``."""
+    content = ("posted_at", "kind", "entry_date", "mgmt_code", "amount")
+    versions = entries.groupBy("entry_id", "batch_id", *content).agg(F.count("*").alias("copies"))
+    later = Window.partitionBy("entry_id").orderBy(F.desc("batch_id"))
+    return versions.withColumn("since", first_close(F.col("posted_at"), config)).withColumns({
+        "until": F.min("since").over(later.rowsBetween(Window.unboundedPreceding, -1)),
+        "latest": F.row_number().over(later) == 1,
+    })
+
+
 def spend_per_ledger(entries: DataFrame, config: JobConfig) -> DataFrame:
     """Per month and cost centre, the expense from January on each of the three ledgers.
 
@@ -31,14 +43,7 @@ def spend_per_ledger(entries: DataFrame, config: JobConfig) -> DataFrame:
     its own first close until that of a later version, so its amount is added in one month and taken
     back in another, and running totals over at most twelve months give every close in one pass.
     """
-    content = ("posted_at", "kind", "entry_date", "mgmt_code", "amount")
-    versions = entries.groupBy("entry_id", "batch_id", *content).agg(F.count("*").alias("copies"))
-    later = Window.partitionBy("entry_id").orderBy(F.desc("batch_id"))
-    known = versions.withColumn("since", first_close(F.col("posted_at"), config))
-    known = known.withColumns({
-        "until": F.min("since").over(later.rowsBetween(Window.unboundedPreceding, -1)),
-        "latest": F.row_number().over(later) == 1,
-    })
+    known = known_versions(entries, config)
     month, amount, none = ledger.month_of(F.col("entry_date")), F.col("amount"), F.lit(0)
 
     def change(at: Column, closing: Column, reported: Column, current: Column) -> Column:

@@ -11,11 +11,13 @@ from __future__ import annotations
 
 import os
 import uuid
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+TURNS = 4
 VERSIONS = T.StructType([T.StructField("version", T.LongType())])
 
 
@@ -41,10 +43,12 @@ def replace_table(
     return True
 
 
-def replace_partition(df: DataFrame, path: str, column: str, value: int) -> None:
+def replace_partition(df: DataFrame, path: str, column: str, value: int, within: list[str] | None = None) -> None:
     """Replace one partition of the table at ``path`` with all of ``df``, even by nothing: rows of
-    an earlier run never stay because this one has none."""
-    df.drop(column).write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(child(path, f"{column}={value}"))
+    an earlier run never stay because this one has none. ``within`` divides the partition further,
+    and a part that ``df`` lacks goes as well."""
+    writer = df.drop(column).write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy(*within or []).parquet(child(path, f"{column}={value}"))
 
 
 def version_in_force(spark: SparkSession, path: str) -> int:
@@ -56,19 +60,19 @@ def version_in_force(spark: SparkSession, path: str) -> int:
 def write_version(df: DataFrame, path: str) -> None:
     """Replace the table at ``path`` at once: readers see the old rows until all new ones are written.
 
-    Versions take turns in two folders, so ``df`` may read the version in force, a stopped write leaves
-    it untouched, and no more than two copies are kept.
+    Versions take turns in ``TURNS`` folders, so ``df`` may read the version in force, a stopped write leaves
+    it untouched, and a reader keeps its files until so many further versions have begun.
     """
     spark = df.sparkSession
     version = version_in_force(spark, path) + 1
-    df.write.mode("overwrite").parquet(child(path, f"turn{version % 2}"))
+    df.write.mode("overwrite").parquet(child(path, f"turn{version % TURNS}"))
     append_table(spark.createDataFrame([(version,)], VERSIONS).coalesce(1), child(path, "_versions"))
 
 
 def read_version(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The version in force of the table at ``path``; no rows before the first write."""
     version = version_in_force(spark, path)
-    return spark.read.schema(schema).parquet(child(path, f"turn{version % 2}")) if version else spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(child(path, f"turn{version % TURNS}")) if version else spark.createDataFrame([], schema)
 
 
 def new_run() -> str:
@@ -77,9 +81,10 @@ def new_run() -> str:
 
 
 def read_runs(spark: SparkSession, path: str, runs: list[str], schema: T.StructType) -> DataFrame:
-    """Rows of the recorded ``runs`` of the table at ``path``; what a stopped run left behind is not read."""
+    """Rows of the recorded ``runs`` of the table at ``path``, with the run's name without ``run=`` as column
+    ``run``; what a stopped run left behind is not read."""
     if not runs:
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], T.StructType([*schema, T.StructField("run", T.StringType())]))
     return spark.read.schema(schema).option("basePath", path).parquet(*(child(path, run) for run in runs))
 
 
@@ -96,13 +101,31 @@ CSV = {"header": True, "escape": '"', "multiLine": True, "ignoreLeadingWhiteSpac
 
 def write_report_csv(df: DataFrame, path: str) -> bool:
     """Write a report as CSV with a header row of its column names, in column order,
-    replacing a previous export. Nothing is written for an empty report."""
+    replacing a previous export. Nothing is written for an empty report.
+
+    The files are written beside the export and take its place when they are complete, so a failed write
+    leaves the old one. The export they replace is kept as ``<path>.replaced-1``, ``-2`` and so on.
+    """
     if df.isEmpty():
         return False
-    df.write.mode("overwrite").options(**CSV).csv(path)
+    path = path.rstrip("/")
+    complete = f"{path}.{uuid.uuid4().hex}"
+    df.write.options(**CSV).csv(complete)
+    if table_exists(df.sparkSession, path):
+        kept = next(name for n in count(1) if not table_exists(df.sparkSession, name := f"{path}.replaced-{n}"))
+        rename(df.sparkSession, path, kept)
+    rename(df.sparkSession, complete, path)
     return True
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a folder another name that is still free (Hadoop file system, any scheme)."""
+    new = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = new(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.rename(new(path), new(new_path)):
+        raise OSError(f"cannot rename {path} to {new_path}")
+
+
 def read_report_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).options(**CSV).csv(path)
 
