@@ -24,7 +24,8 @@ from .batches import slices, texts_of
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|noscript|template|textarea|iframe|svg|title)\b.*?(?:</(?P=raw)\s*>|\Z)"
-    r"""|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:"[^"<]*"|'[^'<]*'|[^>])*?)>|<[!?][^>]*>""",
+    # Atomic steps: each quote is read in one way, and a page that is cut off in a tag ends there.
+    r"""|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?>[^>"']+|"[^"<]*"|'[^'<]*'|["'])*+)(?:>|\Z)|<[!?][^>]*(?:>|\Z)""",
     re.I | re.S,
 )
 ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -43,6 +44,7 @@ FURNITURE = re.compile(
 LAYOUT = re.compile(r"(?:^|[\s_-])(?:banner|breadcrumbs?|footer|menu|nav\w*|sidebar|toolbar|widget)(?:$|[\s_-])", re.I)
 VOID = {"hr"}
 PARAGRAPHS = {"p", "li", "dt", "dd", "h1", "h2", "h3", "h4", "h5", "h6"}
+ITEMS, LISTS = {"li", "dt", "dd"}, {"ul", "ol", "dl"}  # an item may hold paragraphs and ends with the next one or with its list
 NEARLY_ALL = 0.9
 MOST = 0.8
 
@@ -79,11 +81,12 @@ def blocks_of(page: str) -> list[Block]:
     text: list[str] = []
     link = [0, 0]  # depth, characters
     at, last = 0, ""
+    own: Marked | None = None  # of a paragraph that is furniture itself
 
     def close_block() -> None:
         joined = " ".join("".join(text).split())
         if joined:
-            path, mark = tuple(step for _, step, _ in stack if step), stack[-1][2] if stack else whole
+            path, mark = tuple(step for _, step, _ in stack if step), own or (stack[-1][2] if stack else whole)
             found.append((Block(path, joined, max(len(joined) - 2 * link[1], 0), last in PARAGRAPHS), mark))
             mark.worth += found[-1][0].worth
         text.clear()
@@ -103,6 +106,8 @@ def blocks_of(page: str) -> list[Block]:
         elif tag in BLOCKS or tag in NO_ARTICLE:
             close_block()
             last = "" if token["end"] else tag
+            if own and not (own_tag in ITEMS and tag not in ITEMS and tag not in LISTS):
+                own = None
             mark = stack[-1][2] if stack else whole
             if token["end"]:
                 depth = next((d for d in range(len(stack) - 1, -1, -1) if stack[d][0] == tag), None)
@@ -110,6 +115,12 @@ def blocks_of(page: str) -> list[Block]:
                     del stack[depth:]
                 continue
             mark.heads += tag in ("article", "main", "h1")
+            if tag in PARAGRAPHS:
+                words = " ".join(m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(token["attributes"]))
+                # Names of the page's layout are also given to plain paragraphs.
+                if FURNITURE.search(LAYOUT.sub(" ", words)):
+                    own, own_tag = Marked(mark, True, False), tag
+                    marks.append(own)
             if tag not in VOID and tag not in PARAGRAPHS:
                 names = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(token["attributes"])}
                 inside = any(t in ("article", "main") for t, _, _ in stack)
