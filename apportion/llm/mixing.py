@@ -18,19 +18,25 @@ from pyspark.sql import functions as F
 
 from apportion.session import run_folder
 
-from .sampling import bounded_sample
+from .sampling import STEPS, place
 
 
 def fit_domains(labelled: DataFrame, domains: list[str], documents: int = 4000, buckets: int = 1024):
     """Word-based classifier of ``domains`` from ``labelled`` (doc_id, text, domain).
 
-    It takes a sample of about ``documents`` rows; rows without a text or with another domain are left
-    out. None when fewer than two domains have a row.
+    It takes a sample of about ``documents`` rows, as many of each domain as far as there are, and weighs them
+    back to the domains' shares; rows without a text or with another domain are left out. None when fewer
+    than two domains have a row.
     """
     number = F.array_position(F.array(*map(F.lit, domains)), F.col("domain")) - 1
     known = labelled.where(F.col("domain").isin(domains) & F.col("text").isNotNull()).select(
         "doc_id", "text", number.cast("double").alias("label"))
-    sample = bounded_sample(known, documents).persist()
+    rows = {r.label: r["count"] for r in known.groupBy("label").count().collect()}  # at most one per domain
+    if len(rows) < 2:
+        return None
+    share = {label: min(1.0, documents / len(rows) / n) for label, n in rows.items()}
+    of_label = F.create_map(*(F.lit(x) for pair in share.items() for x in pair))[F.col("label")]
+    sample = known.withColumn("weight", 1 / of_label).where(place(known) < of_label * STEPS).persist()
     try:
         if sample.agg(F.count_distinct("label")).first()[0] < 2:
             return None
@@ -38,13 +44,16 @@ def fit_domains(labelled: DataFrame, domains: list[str], documents: int = 4000,
             RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[\x20\x09-\x0D]+"),
             HashingTF(inputCol="words", outputCol="counts", numFeatures=buckets),
             Normalizer(inputCol="counts", outputCol="features", p=1.0),
-            LogisticRegression(maxIter=20, regParam=1e-4, family="multinomial", probabilityCol="posterior", predictionCol="best", rawPredictionCol="raw"),
+            LogisticRegression(maxIter=20, regParam=1e-4, family="multinomial", weightCol="weight", probabilityCol="posterior", predictionCol="best", rawPredictionCol="raw"),
         ]
         return Pipeline(stages=stages).fit(sample)
     finally:
         sample.unpersist()
 
 
+MADE = ("mix_tokens", "mix_posterior", "mix_rate", "mix_copies")
+
+
 def mix_to_targets(
     spark: SparkSession, documents: DataFrame, model, targets: dict[str, float], keep: list[str] | None = None,
     steps: int = 20, tolerance: float = 1e-6,
@@ -55,11 +64,12 @@ def mix_to_targets(
     use every document of the scarcest-needed domain about once, so that no text has to be left
     out; rates say how often a document is used on average, and ``mix_copies`` rounds them up or down by
     the document's hash. Tokens are words. Null and empty texts have no tokens and rate 1, and so
-    has every document when there is no model or no token.
+    has every document when there is no model or no token. Targets of domains that the documents lack are
+    divided among the others. Columns of the documents with the names of the new ones are replaced.
     """
     domains = sorted(targets)
     share = np.array([max(targets[d], 0.0) for d in domains])
-    kept = documents.columns if keep is None else keep
+    kept = [c for c in (documents.columns if keep is None else keep) if c not in MADE]
     text = F.coalesce(F.col("text"), F.lit(""))
     # The classifier's columns get names of their own, whatever the documents' columns are called.
     source = documents.select(F.struct(*(documents[c] for c in kept)).alias("kept"), text.alias("text"))
@@ -73,7 +83,7 @@ def mix_to_targets(
     table = spark.read.schema(scored.schema).parquet(folder)
 
     size = len(domains)
-    member = [F.col("p")[k] for k in range(size)]
+    member = [F.coalesce(F.get("p", F.lit(k)), F.lit(0.0)) for k in range(size)]  # the classifier may lack the last domains
     tokens = F.col("tokens").cast("double")
     rate: Column = F.lit(1.0)
     goal = None
@@ -84,14 +94,17 @@ def mix_to_targets(
         sums = np.array([x or 0.0 for x in table.agg(*cells).first()])
         have, answer = sums[:size], sums[size:].reshape(size, size)
         if goal is None:
-            if not have.sum():
+            there = have > 1e-9 * have.sum()
+            share = np.where(there, share, 0.0)
+            if not share.sum():
                 break
             share = share / share.sum()
             goal = share * max((h / s for h, s in zip(have, share) if s > 0), default=0.0)
-        missing = goal - have
+        missing = np.where(there, goal - have, 0.0)
         if np.abs(missing).max() <= tolerance * goal.sum():
             break
-        step = np.linalg.lstsq(answer + 1e-9 * np.trace(answer) * np.eye(size), missing, rcond=None)[0]
+        step = np.zeros(size)
+        step[there] = np.linalg.lstsq((answer + 1e-9 * np.trace(answer) * np.eye(size))[np.ix_(there, there)], missing[there], rcond=None)[0]
         moved = sum((p * float(s) for p, s in zip(member, step)), F.lit(0.0))
         rate = F.greatest(F.lit(0.0), rate + moved)
     rate = F.when(tokens > 0, rate).otherwise(1.0)
