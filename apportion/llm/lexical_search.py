@@ -29,8 +29,8 @@ SHARD_BYTES = 5_000_000  # of text; a longer text is a shard of its own
 BLOCK = 128  # postings
 QUERIES_AT_ONCE = 2_000
 SHARD = (
-    "ids array<long>, lengths binary, n_documents long, n_terms long, terms array<binary>, list_starts binary, "
-    "block_starts binary, first binary, most binary, shortest binary, widths binary, places binary, packed binary"
+    "ids array<long>, lengths binary, n_documents long, n_terms long, terms array<binary>, holding binary, "
+    "first binary, most binary, shortest binary, widths binary, packed binary"
 )
 
 
@@ -39,8 +39,8 @@ def terms_of(text: bytes) -> list[bytes]:
     return TERM.findall(text.lower())
 
 
-def _pack(values: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Bytes of non-negative integers, with as many bytes each as the largest of a block needs; widths; places of the blocks."""
+def _pack(values: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Bytes of non-negative integers, with as many bytes each as the largest of a block needs, and these widths."""
     sizes = np.diff(np.append(starts, len(values)))
     largest = np.maximum.reduceat(values, starts)
     widths = 1 + (largest > 0xFF) + 2 * (largest > 0xFFFF)
@@ -51,7 +51,15 @@ def _pack(values: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     for byte in range(4):
         used = width > byte
         packed[at[used] + byte] = values[used] >> (8 * byte) & 0xFF
-    return packed, widths, places
+    return packed, widths
+
+
+def _block_starts(holding: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First block of each list, given the lists' lengths, and first posting of each block, both with their ends."""
+    blocks = -(-holding // BLOCK)
+    list_starts = np.concatenate([[0], np.cumsum(blocks)])
+    within = np.arange(list_starts[-1]) - np.repeat(list_starts[:-1], blocks)
+    return list_starts, np.append(np.repeat(np.cumsum(holding) - holding, blocks) + within * BLOCK, holding.sum())
 
 
 def _unpacked(packed: np.ndarray, width: int) -> np.ndarray:
@@ -66,23 +74,21 @@ def _shard(documents: list[tuple[int | None, list[int]]], terms: list[bytes]) ->
     number = np.concatenate([np.array(words, np.int64) for _, words in documents])
     keys, counts = np.unique(number << 32 | document, return_counts=True)
     number, document = keys >> 32, keys & 0xFFFFFFFF
-    lists = np.flatnonzero(np.diff(number, prepend=-1))
-    within = np.arange(len(keys)) - np.repeat(lists, np.diff(np.append(lists, len(keys))))
-    blocks = np.flatnonzero(within % BLOCK == 0)
-    arrays = {"lengths": lengths, "list_starts": np.append(np.searchsorted(blocks, lists), len(blocks)), "block_starts": np.append(blocks, len(keys))}
+    holding = np.bincount(number, minlength=len(terms))
+    arrays = {"lengths": lengths, "holding": holding}
     if len(keys):
-        first = document[blocks]
-        ahead = document - np.repeat(first, np.diff(arrays["block_starts"]))
-        # Documents and occurrences of a block follow each other as two packed blocks.
-        packed, widths, places = zip(_pack(ahead, blocks), _pack(counts, blocks))
-        arrays |= {"first": first, "most": np.maximum.reduceat(counts, blocks), "shortest": np.minimum.reduceat(lengths[document], blocks),
-                   "widths": np.concatenate(widths), "places": np.concatenate([places[0], places[1] + len(packed[0])])}
+        blocks = _block_starts(holding)[1]
+        first = document[blocks[:-1]]
+        # Documents and occurrences of a block are packed apart, all documents first.
+        packed, widths = zip(_pack(document - np.repeat(first, np.diff(blocks)), blocks[:-1]), _pack(counts, blocks[:-1]))
+        arrays |= {"first": first, "most": np.maximum.reduceat(counts, blocks[:-1]), "shortest": np.minimum.reduceat(lengths[document], blocks[:-1]),
+                   "widths": np.concatenate(widths)}
         whole = np.concatenate(packed).tobytes()
     else:
-        arrays |= dict.fromkeys(("first", "most", "shortest", "widths", "places"), np.zeros(0, np.int64))
+        arrays |= dict.fromkeys(("first", "most", "shortest", "widths"), np.zeros(0, np.int64))
         whole = b""
     values = {"ids": [d for d, _ in documents], "n_documents": int((lengths > 0).sum()), "n_terms": int(lengths.sum()), "terms": terms, "packed": whole}
-    values |= {name: array.astype(np.int64).tobytes() for name, array in arrays.items()}
+    values |= {name: array.astype(np.uint8 if name == "widths" else np.uint32).tobytes() for name, array in arrays.items()}
     kinds = {"ids": pa.list_(pa.int64()), "terms": pa.list_(pa.binary()), "n_documents": pa.int64(), "n_terms": pa.int64()}
     names = [field.split()[0] for field in SHARD.split(", ")]
     return pa.RecordBatch.from_arrays([pa.array([values[n]], kinds.get(n, pa.binary())) for n in names], names=names)
@@ -127,10 +133,10 @@ class _Shard:
     """One index row, ready for look-ups."""
 
     def __init__(self, row: dict, documents: int, all_terms: int):
-        get = lambda name: np.frombuffer(row[name].as_py(), np.int64)
-        self.ids = row["ids"].values
-        self.lengths, self.list_starts, self.block_starts, self.first, self.widths, self.places = map(
-            get, ("lengths", "list_starts", "block_starts", "first", "widths", "places"))
+        get = lambda name, kind=np.uint32: np.frombuffer(row[name].as_py(), kind).astype(np.int64)
+        self.ids, self.lengths, self.first, self.widths = row["ids"].values, get("lengths"), get("first"), get("widths", np.uint8)
+        self.list_starts, blocks = _block_starts(get("holding"))
+        self.places = np.concatenate([[0], np.cumsum(np.tile(np.diff(blocks), 2) * self.widths)])
         self.packed = np.frombuffer(row["packed"].as_py(), np.uint8)
         self.totals = documents, all_terms
         self.bounds = _strength(get("most"), get("shortest"), *self.totals)
@@ -140,8 +146,7 @@ class _Shard:
         documents, times, count = [], [], len(self.first)
         for b in wanted.tolist():
             for kind, out in ((b, documents), (b + count, times)):
-                at = kind + (kind >= count)  # the places of each kind have an end
-                out.append(_unpacked(self.packed[self.places[at] : self.places[at + 1]], int(self.widths[kind])))
+                out.append(_unpacked(self.packed[self.places[kind] : self.places[kind + 1]], int(self.widths[kind])))
             documents[-1] += self.first[b]
         documents, times = np.concatenate(documents), np.concatenate(times)
         return documents, _strength(times, self.lengths[documents], *self.totals)
@@ -225,13 +230,12 @@ def _search_block(index: DataFrame, items: list[set[bytes]], documents: int, all
         total = np.zeros(len(terms), np.int64)
         for row in _rows(batches):
             at = places(row)
-            starts = np.frombuffer(row["block_starts"].as_py(), np.int64)[np.frombuffer(row["list_starts"].as_py(), np.int64)]
-            total[at >= 0] += np.diff(starts)[at[at >= 0]]
+            total[at >= 0] += np.frombuffer(row["holding"].as_py(), np.uint32)[at[at >= 0]]
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["term", "n"])
 
     weights = np.zeros(len(terms), np.int64)
-    counted = index.select("terms", "list_starts", "block_starts").mapInArrow(holding, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
+    counted = index.select("terms", "holding").mapInArrow(holding, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
     for term, n in counted.collect():
         weights[term] = weight(documents, n)
 
