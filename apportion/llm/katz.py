@@ -17,30 +17,76 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apportion.session import run_folder
 
-from .batches import texts_of
+from .batches import slices, texts_of
 
 MODELLED = 65_534  # ids 1 to 65,534
 RARE, START = 0, 65_535
 END = b"\n"  # no word is blank, so this can stand for the end of a text
-FLUSH_TOKENS = 2_000_000
-SCORED_TOKENS = 1_000_000  # in a group of documents; smaller groups take less memory
-TOKENS_PER_PART = 4_000_000
+FLUSH_TOKENS = 1_000_000
+SCORED_TOKENS = 500_000  # in a group of documents; smaller groups take less memory
+TOKENS_PER_PART = 2_000_000
 FREQUENT_PAIRS = 1 << 18  # pairs with at least this fraction of all tokens are known to every task
 KEPT_COUNT = 5  # Good-Turing leaves counts above this as they are
 HASHED = 1 << 63
 PACKED = "part int, keys binary, counts binary"
 
 
+def _powers(count: int, kept: dict = {}) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of an odd number and of its inverse, modulo 2**64; a task computes them once."""
+    if len(kept.get("up", ())) < count:
+        base = 0x9E3779B97F4A7C15
+        for name, factor in (("up", base), ("down", pow(base, -1, 1 << 64))):
+            factors = np.full(count + 1, factor, np.uint64)
+            factors[0] = 1
+            kept[name] = np.cumprod(factors)
+    return kept["up"], kept["down"]
+
+
+def _hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of each span of bytes, wherever it stands: 63 bits below a set bit, which tells hashes from ids."""
+    up, down = _powers(len(data))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[: len(data)])])
+    value = (sums[ends] - sums[starts]) * down[starts]
+    value = (value ^ value >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+    return value ^ value >> np.uint64(32) | np.uint64(HASHED)
+
+
 def _hash(word: bytes) -> int:
-    """63 bits of the word's hash below a set bit, which tells hashes from ids."""
-    return xxhash.xxh64_intdigest(word) | HASHED
+    return int(_hash_spans(np.frombuffer(word, np.uint8), np.array([0]), np.array([len(word)]))[0])
+
+
+END_HASH = _hash(END)
+LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
+BLANK = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+PIECE = 1_000_000  # bytes that are hashed at once; only a longer word takes more
+
+
+def _pieces(text: bytes) -> Iterator[bytes]:
+    """A long text in pieces that end with a blank."""
+    start = 0
+    while len(text) - start > PIECE:
+        cut = max(text.rfind(blank, start, start + PIECE) for blank in (b" ", b"\n", b"\t", b"\r"))
+        if cut < start:
+            found = np.flatnonzero(BLANK[np.frombuffer(text, np.uint8, offset=start)])
+            cut = start + int(found[0]) if len(found) else len(text) - 1
+        yield text[start : cut + 1]
+        start = cut + 1
+    yield text[start:]
+
+
+def _words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of all texts, and how many each text has."""
+    data = LOWER[np.frombuffer(b" ".join([b"", *texts, b""]), np.uint8)]
+    edges = np.flatnonzero(np.diff(BLANK[data])) + 1
+    starts, ends = edges[::2], edges[1::2]
+    stops = np.cumsum([len(t) + 1 for t in texts])
+    return _hash_spans(data, starts, ends), np.diff(np.searchsorted(starts, stops, "right"), prepend=0)
 
 
 def _part(keys: np.ndarray, parts: int) -> np.ndarray:
@@ -55,35 +101,26 @@ def _by_part(keys: np.ndarray, parts: int) -> Iterator[tuple[int, np.ndarray]]:
     return zip(used.tolist(), np.split(order, starts[1:]))
 
 
-def _token_batches(batches: Iterable[pa.RecordBatch], lookup, most: int = FLUSH_TOKENS) -> Iterator[tuple[np.ndarray, np.ndarray, list]]:
-    """(value of each token, tokens per text, (batch, row) of each text), about ``most`` tokens at a time."""
+def _token_batches(batches: Iterable[pa.RecordBatch], most: int = FLUSH_TOKENS) -> Iterator[tuple[np.ndarray, np.ndarray, list]]:
+    """(hash of each token, tokens per text, (batch, row) of each text), about ``most`` tokens at a time."""
     values, lengths, rows, total = [], [], [], 0
     for batch in batches:
-        for row, text in enumerate(texts_of(batch.column("text"))):
-            words = text.lower().split()
-            words.append(END)
-            values.append(np.fromiter(map(lookup, words), np.uint64, len(words)))
-            lengths.append(len(words))
-            rows.append((batch, row))
-            total += len(words)
+        texts = texts_of(batch.column("text"))
+        for start, stop in slices(texts, PIECE):
+            if stop - start > 1 or len(texts[start]) <= PIECE:
+                words, counts = _words(texts[start:stop])
+            else:
+                words = np.concatenate([_words([piece])[0] for piece in _pieces(texts[start])])
+                counts = np.array([len(words)])
+            values.append(np.insert(words, np.cumsum(counts), np.uint64(END_HASH)))
+            lengths.append(counts + 1)
+            rows += [(batch, row) for row in range(start, stop)]
+            total += len(values[-1])
             if total >= most:
-                yield np.concatenate(values), np.array(lengths), rows
+                yield np.concatenate(values), np.concatenate(lengths), rows
                 values, lengths, rows, total = [], [], [], 0
     if rows:
-        yield np.concatenate(values), np.array(lengths), rows
-
-
-class _Cache(dict):
-    """Value of each word that a task has met; it starts anew when it grows large."""
-
-    def __init__(self, value):
-        self.value = value
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 300_000:
-            self.clear()
-        self[word] = self.value(word)
-        return self[word]
+        yield np.concatenate(values), np.concatenate(lengths), rows
 
 
 def _merged(spark: SparkSession, counted: DataFrame, dtype: type, path: str) -> DataFrame:
@@ -119,10 +156,13 @@ class KatzModel:
     frequent: np.ndarray  # keys of the most frequent pairs, sorted
     frequent_scores: np.ndarray  # and their log10 probabilities
 
+    def ids_of(self, values: np.ndarray) -> np.ndarray:
+        """Ids of hashed words, RARE for those outside the modelled ones."""
+        at = _places(values, self.hashes)
+        return np.where(at >= 0, self.ids[at], RARE) if len(self.ids) else np.full(len(values), RARE)
+
     def id_of(self, word: bytes) -> int:
-        value = np.uint64(_hash(word))
-        at = int(np.searchsorted(self.hashes, value))
-        return int(self.ids[at]) if at < len(self.hashes) and self.hashes[at] == value else RARE
+        return int(self.ids_of(np.array([_hash(word)], np.uint64))[0])
 
 
 def good_turing(times: np.ndarray) -> np.ndarray:
@@ -153,7 +193,7 @@ def fit_katz(
     parts = 1 + characters // (6 * tokens_per_part)
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for values, _, _ in _token_batches(batches, _Cache(_hash).__getitem__):
+        for values, _, _ in _token_batches(batches):
             yield from _packed(*np.unique(values, return_counts=True), parts)
 
     words = _merged(spark, texts.mapInArrow(count_words, PACKED), np.uint64, f"{folder}/words")
@@ -180,8 +220,8 @@ def fit_katz(
     model = KatzModel(words, words, parts, tokens, types, hashes[order], order + 1, counts, unigram, *[empty] * 5)
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, lengths, _ in _token_batches(batches, _Cache(model_ids.id_of).__getitem__):
-            yield from _packed(*np.unique(_pairs(ids, lengths), return_counts=True), parts)
+        for values, lengths, _ in _token_batches(batches):
+            yield from _packed(*np.unique(_pairs(model_ids.ids_of(values), lengths), return_counts=True), parts)
 
     model_ids = _Ids(model)
     pairs = _merged(spark, texts.mapInArrow(count_pairs, PACKED), np.uint32, f"{folder}/pairs")
@@ -231,7 +271,7 @@ class _Ids:
     def __init__(self, model: KatzModel):
         self.hashes, self.ids = model.hashes, model.ids
 
-    id_of = KatzModel.id_of
+    ids_of = KatzModel.ids_of
 
 
 def _pairs(ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -288,15 +328,10 @@ def score_documents(documents: DataFrame, model: KatzModel) -> DataFrame:
     rare_total = counts[RARE] + model.types - np.count_nonzero(counts[1:]) + 1
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of, hash_of = _Cache(small.id_of), _Cache(_hash)
-
-        def value(word: bytes) -> int:
-            return ids_of[word] or hash_of[word]
-
         first = TaskContext.get().partitionId() << 32
-        for number, (values, lengths, rows) in enumerate(_token_batches(batches, value, SCORED_TOKENS)):
-            rare, starts = values >= HASHED, np.cumsum(lengths) - lengths
-            ids = np.where(rare, RARE, values).astype(np.int64)
+        for number, (values, lengths, rows) in enumerate(_token_batches(batches, SCORED_TOKENS)):
+            ids = small.ids_of(values).astype(np.int64)
+            rare, starts = ids == RARE, np.cumsum(lengths) - lengths
             text = np.repeat(np.arange(len(lengths)), lengths).astype(np.uint32)
             known = np.add.reduceat((~rare).astype(np.int64), starts)
             base = np.add.reduceat(np.where(rare, 0.0, np.log10(counts[ids] + 1)), starts)
