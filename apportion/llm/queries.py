@@ -93,7 +93,7 @@ def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
-    """Each line of a document that is a known licence notice."""
+    """Each stretch of a document that is a known licence or licence notice."""
     return licences.find_licences(read(spark, folder, "documents"))
 
 
