@@ -6,8 +6,8 @@ Recording its batches is the last step and makes the rows count, so a stopped ru
 repeated, nothing is appended twice, and a run writes no more than its new batches.
 
 ``merge_batches`` upserts batches into a current ledger keyed by entry_id, the greatest batch
-winning; only entries named by the batches are regrouped. The ledger is replaced at once, so a
-stopped merge leaves the previous version in force.
+winning. The ledger is kept in buckets of entries; a merge reads and writes only the buckets that
+its batches touch. Recording them is the last step, so a stopped merge leaves the previous rows in force.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from apportion.config import JobConfig
 from apportion.operators.validation import LEDGER_COLUMNS, REJECT_COLUMNS, rejected_rows, valid_rows, with_checks
 from apportion.session import run_folder
-from apportion.sinks.tables import append_table, child, new_run, read_runs, read_version, read_written, version_in_force, write_version
+from apportion.sinks.tables import append_table, buckets_in_force, child, new_run, read_buckets, read_runs, read_written, write_buckets
 from apportion.sources.tables import LEDGER_ENTRIES, read_table
 
 BATCHES_DONE = T.StructType([T.StructField("batch_id", T.IntegerType()), T.StructField("run", T.StringType())])
@@ -91,24 +91,21 @@ def latest_versions(rows: DataFrame) -> DataFrame:
     return picked.select("entry_id", *[F.col(f"_row.{c}").alias(c) for c in others])
 
 
-def merge_batches(spark: SparkSession, batches: DataFrame, out_dir: str) -> DataFrame:
-    """Upsert ``batches`` into the current ledger under ``out_dir``; returns the new version.
+def merge_batches(spark: SparkSession, batches: DataFrame, out_dir: str, buckets: int = 64) -> DataFrame:
+    """Upsert ``batches`` into the current ledger under ``out_dir``; returns its rows after the merge.
 
-    Only entries named by the incoming batches are regrouped: the current ledger is split
-    by an anti-join and a semi-join on the incoming entry ids, so untouched entries are
-    never regrouped. Adaptive execution broadcasts the key set when its measured size allows.
+    Entries are spread over ``buckets`` by their id; the number is fixed by a ledger's first merge and best chosen for
+    about a gigabyte each. Buckets without an incoming entry keep their files. Replaced files stay for readers still
+    busy with them. Merges of one ledger must follow each other.
     """
     incoming = batches.select(*LEDGER_ENTRIES.fieldNames())
-    if version_in_force(spark, out_dir):
-        current = read_version(spark, out_dir, LEDGER_ENTRIES)
-        keys = incoming.select("entry_id").distinct()
-        untouched = current.join(keys, "entry_id", "left_anti")
-        touched = current.join(keys, "entry_id", "left_semi").unionByName(incoming)
-        merged = untouched.unionByName(latest_versions(touched).select(*LEDGER_ENTRIES.fieldNames()))
-    else:
-        merged = latest_versions(incoming)
-    write_version(merged, out_dir)
-    return read_version(spark, out_dir, LEDGER_ENTRIES)
+    held = buckets_in_force(spark, out_dir)
+    bucket = F.pmod(F.hash("entry_id"), F.lit(next(iter(held.values())).buckets if held else buckets))
+    touched = {row.bucket for row in incoming.select(bucket.alias("bucket")).distinct().collect()}
+    current = read_buckets(spark, out_dir, LEDGER_ENTRIES, [held[number] for number in touched & held.keys()])
+    merged = latest_versions(current.unionByName(incoming))
+    write_buckets(merged.withColumn("bucket", bucket), out_dir, touched, held, buckets)
+    return read_buckets(spark, out_dir, LEDGER_ENTRIES)
 
 
 def ledger_merge(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -13,12 +13,21 @@ import os
 import uuid
 from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TURNS = 4
 VERSIONS = T.StructType([T.StructField("version", T.LongType())])
+# Which run wrote a bucket, out of how many buckets, and in which version of the table.
+BUCKETS = T.StructType(
+    [
+        T.StructField("version", T.LongType()),
+        T.StructField("buckets", T.IntegerType()),
+        T.StructField("bucket", T.IntegerType()),
+        T.StructField("run", T.StringType()),
+    ]
+)
 
 
 def replace_table(
@@ -88,6 +97,33 @@ def read_runs(spark: SparkSession, path: str, runs: list[str], schema: T.StructT
     return spark.read.schema(schema).option("basePath", path).parquet(*(child(path, run) for run in runs))
 
 
+def buckets_in_force(spark: SparkSession, path: str) -> dict[int, Row]:
+    """The latest record of each bucket of the table at ``path``, by number; none before the first write."""
+    recorded = read_written(spark, child(path, "_buckets"), BUCKETS)
+    latest = recorded.groupBy("bucket").agg(F.max_by(F.struct(*BUCKETS.fieldNames()), "version").alias("latest"))
+    return {row.bucket: row.latest for row in latest.collect()}
+
+
+def write_buckets(df: DataFrame, path: str, touched: set[int], held: dict[int, Row], buckets: int) -> None:
+    """Replace the buckets ``touched`` of the table at ``path`` by ``df``, which has rows for each of them and a column
+    ``bucket``; all at once, as they count when their records are written. ``held`` is what was in force before."""
+    if not touched:
+        return
+    run = new_run()
+    # A bucket's rows meet in one task, or in several when they are many.
+    df.hint("rebalance", F.col("bucket")).write.partitionBy("bucket").parquet(child(path, "buckets", run))
+    version = 1 + max((row.version for row in held.values()), default=0)
+    buckets = next((row.buckets for row in held.values()), buckets)
+    append_table(df.sparkSession.createDataFrame([(version, buckets, number, run) for number in touched], BUCKETS).coalesce(1), child(path, "_buckets"))
+
+
+def read_buckets(spark: SparkSession, path: str, schema: T.StructType, records: list[Row] | None = None) -> DataFrame:
+    """Rows of the buckets named by ``records``, by default of all in force."""
+    records = list(buckets_in_force(spark, path).values()) if records is None else records
+    folders = [child(path, "buckets", row.run, f"bucket={row.bucket}") for row in records]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
 def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     writer = df.write.mode("append").format("parquet")
     if partition_by:

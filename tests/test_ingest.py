@@ -1,5 +1,6 @@
 """Ledger loading: every row lands once, restarts and regroupings change nothing."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from apportion.plans import ingest as I
@@ -41,3 +42,28 @@ def test_merge_is_order_free_and_idempotent(spark, tmp_path):
     merged = I.merge_batches(spark, late, out)
     assert _same(merged, I.ledger_merge(spark, base))
     assert merged.groupBy("entry_id").count().where("count > 1").count() == 0
+
+
+def test_a_small_merge_leaves_other_buckets_in_place(spark, tmp_path):
+    raw = read_table(spark, data_dir("odd"), "ledger_entries")
+    out = str(tmp_path / "buckets")
+    before = I.merge_batches(spark, raw, out, buckets=16)
+    files, old = set(before.inputFiles()), before.collect()
+    one = before.where("entry_id is not null").orderBy("entry_id").limit(1)
+    later = one.withColumn("batch_id", F.lit(99_999_999)).withColumn("memo", F.lit("corrected"))
+    after = I.merge_batches(spark, later, out, buckets=99)  # the number of buckets stays
+    assert len(files & set(after.inputFiles())) >= len(files) - 2 and set(after.inputFiles()) != files
+    changed = later.collect()[0]
+    assert {r for r in after.collect()} == {r for r in old if r.entry_id != changed.entry_id} | {changed}
+    assert len(before.collect()) == len(old)  # a reader of the ledger before the merge keeps its rows
+
+
+def test_a_stopped_or_empty_merge_changes_nothing(spark, tmp_path):
+    raw = read_table(spark, data_dir("odd"), "ledger_entries")
+    out = str(tmp_path / "stopped")
+    assert I.merge_batches(spark, raw.limit(0), out).count() == 0
+    before = I.merge_batches(spark, raw, out)
+    fails = raw.withColumn("memo", F.raise_error(F.lit("a failure made up for the test")).cast("string"))
+    with pytest.raises(Exception, match="made up for the test"):
+        I.merge_batches(spark, fails, out)
+    assert _same(I.merge_batches(spark, raw.limit(0), out), before)
