@@ -69,7 +69,7 @@ def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def token_length_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Documents, tokens and truncated tokens for every encoded length of the corpus."""
     counted = token_lengths.with_token_count(read(spark, folder, "documents"), token_lengths.read_ranks(), keep=[])
-    return token_lengths.length_histogram(counted)
+    return token_lengths.length_histogram(token_lengths.count_lengths(counted))
 
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
