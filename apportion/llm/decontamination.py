@@ -8,13 +8,15 @@ kept, and each is verified by a banded alignment.
 
 from __future__ import annotations
 
-from functools import lru_cache, reduce
+from functools import lru_cache
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from apportion.session import run_folder
+
 from .batches import with_text_columns
 
 Q = 8
@@ -145,14 +147,15 @@ def with_benchmark_matches(
     """Every row of ``documents`` with the passages of ``benchmark`` (item_id, text) inside its whole text.
 
     Letter case and runs of blanks do not count as edits. Passages are indexed in blocks of about
-    ``block_characters`` characters, each a pass over the documents, so the index that every
-    task holds stays bounded. Passages shorter than 8 characters, null ones included, match nothing.
+    ``block_characters`` characters, each a pass over the documents. A pass is written to the shared folder before
+    the next one begins, so a task never holds more than one block's index. Passages shorter than 8 characters, null ones included, match nothing.
     """
+    spark = documents.sparkSession
     items = benchmark.where("text is not null").select(F.col("item_id").cast("long").alias("item_id"), "text").distinct()
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = 1 + total // block_characters
     kept = documents.columns if keep is None else keep
-    result, parts = documents.select(*kept, *(() if "text" in kept else ("text",))), []
+    result, every = documents.select(*kept, *(() if "text" in kept else ("text",))), F.array().cast(MATCHES)
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).orderBy("item_id", "text").collect()
         index = PassageIndex([(r.item_id, r.text) for r in rows], edit_share)
@@ -160,7 +163,11 @@ def with_benchmark_matches(
         def search(texts: list[bytes], index: PassageIndex = index) -> list[list]:
             return [[index.matches(t.decode("utf-8", "replace")) or None for t in texts]]
 
-        parts.append(f"{column} {block}")
-        result = with_text_columns(result, [T.StructField(parts[-1], MATCHES)], search)
-    every = reduce(F.concat, [F.coalesce(F.col(f"`{p}`"), F.array().cast(MATCHES)) for p in parts])
+        part = f"{column} {block}"
+        result = with_text_columns(result, [T.StructField(part, MATCHES)], search)
+        every = F.concat(every, F.coalesce(F.col(f"`{part}`"), F.array().cast(MATCHES)))
+        if block < blocks - 1:
+            folder = run_folder(spark, "benchmark-pass")
+            result.write.parquet(folder)
+            result = spark.read.schema(result.schema).parquet(folder)
     return result.withColumn(column, every).select(*kept, column)
