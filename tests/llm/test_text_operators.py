@@ -269,6 +269,15 @@ def test_trees_add_numbers_that_look_like_certain_ones(spark):
     assert personal_data.fit_spans(df.limit(0)) == personal_data.SpanModel()
 
 
+def test_candidates_of_all_documents_are_learnt_from(spark):
+    # Invented numbers and addresses. Texts without candidates must not crowd out those with some.
+    texts = [f"{prose(3, i)} +1 202 555 {i:04d}, a{i}@mail.example, 10.0.{i}.{i * 9}, 4111 1111 1111 1{i:03d}" for i in range(120)]
+    few = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    many = few.union(spark.range(1000, 251_000).select("id", F.lit("no numbers")))
+    model = personal_data.fit_spans(few)
+    assert set(model.thresholds) == {0, 1, 2, 3} and personal_data.fit_spans(many) == model
+
+
 def test_other_layouts_of_personal_data_are_found(spark):
     # Invented numbers and addresses; the corpus around them has none in an exact form.
     hits = ["06 12 34 56 78", "030 1234567", "06-98-11-22-33", "612 345 679", "jo.doe (at) mail.example", "jo [at] mail [dot] example",
