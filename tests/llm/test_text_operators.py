@@ -278,6 +278,21 @@ def test_candidates_of_all_documents_are_learnt_from(spark):
     assert set(model.thresholds) == {0, 1, 2, 3} and personal_data.fit_spans(many) == model
 
 
+def test_personal_data_trees_do_not_carry_the_plan_of_the_search(spark, monkeypatch, capsys):
+    # Each of their many passes would plan it again and keep it in the driver's memory.
+    plans, fit = [], personal_data.GBTClassifier.fit
+
+    def noted(trees, counts):
+        capsys.readouterr()
+        counts.explain(extended=True)
+        plans.append(capsys.readouterr().out)
+        return fit(trees, counts)
+
+    monkeypatch.setattr(personal_data.GBTClassifier, "fit", noted)
+    personal_data.fit_spans(spark.createDataFrame([(1, "call +1 202 555 0143")], "doc_id long, text string"))  # made up for the test
+    assert len(plans) == 1 and "features" in plans[0] and "regexp_extract_all" not in plans[0]
+
+
 def test_other_layouts_of_personal_data_are_found(spark):
     # Invented numbers and addresses; the corpus around them has none in an exact form.
     hits = ["06 12 34 56 78", "030 1234567", "06-98-11-22-33", "612 345 679", "jo.doe (at) mail.example", "jo [at] mail [dot] example",
